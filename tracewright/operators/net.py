@@ -20,6 +20,7 @@ from tracewright.operators import relations
 from tracewright.operators.alpha import MAX_PLACES, alpha_places
 from tracewright.operators.eventlog import EventLog
 from tracewright.operators.steps import trace_steps
+from tracewright.session import materialize
 
 START, END, INNER = "start", "end", "inner"
 
@@ -47,17 +48,47 @@ class AlphaNet:
     def steps(self):
         return trace_steps(self.log)
 
+    @cached_property
+    def relations(self) -> DataFrame:
+        """Activities, directly-follows pairs, boundaries and length-two loops of
+        every log in one tagged table, computed by one job and checkpointed.
+
+        Its size depends on the number of distinct activities per log, not on
+        the number of events; every later step reads only this table.
+        """
+        s = self.steps
+        acts = relations.activities(self.log).select(
+            "log_id", F.lit("act").alias("kind"), F.col("activity").alias("a"), F.lit(None).cast("string").alias("b"),
+            F.col("n_events").cast("bigint").alias("n1"), F.col("n_cases").cast("bigint").alias("n2"))
+        pairs = s.pairs.select("log_id", F.lit("df").alias("kind"), F.col("src").alias("a"), F.col("dst").alias("b"),
+                               F.col("n").cast("bigint").alias("n1"), F.lit(None).cast("bigint").alias("n2"))
+        bnd = relations.boundaries(s).select(
+            "log_id", F.lit("bnd").alias("kind"), F.col("activity").alias("a"), F.lit(None).cast("string").alias("b"),
+            F.col("n_start").cast("bigint").alias("n1"), F.col("n_end").cast("bigint").alias("n2"))
+        loops = s.loops2.select("log_id", F.lit("l2").alias("kind"), F.col("first").alias("a"),
+                                F.col("second").alias("b"), F.col("n").cast("bigint").alias("n1"),
+                                F.lit(None).cast("bigint").alias("n2"))
+        return materialize(acts.unionByName(pairs).unionByName(bnd).unionByName(loops))
+
+    def _rel(self, kind: str) -> DataFrame:
+        return self.relations.where(F.col("kind") == kind)
+
     @cached_property
     def activities(self) -> DataFrame:
-        return relations.activities(self.log)
+        """(log_id, activity, n_events, n_cases)."""
+        return self._rel("act").select("log_id", F.col("a").alias("activity"),
+                                       F.col("n1").alias("n_events"), F.col("n2").alias("n_cases"))
 
     @cached_property
     def follows(self) -> DataFrame:
-        return relations.directly_follows(self.steps)
+        """(log_id, src, dst, n)."""
+        return self._rel("df").select("log_id", F.col("a").alias("src"), F.col("b").alias("dst"), F.col("n1").alias("n"))
 
     @cached_property
     def boundaries(self) -> DataFrame:
-        return relations.boundaries(self.steps)
+        """(log_id, activity, n_start, n_end)."""
+        return self._rel("bnd").select("log_id", F.col("a").alias("activity"),
+                                       F.col("n1").alias("n_start"), F.col("n2").alias("n_end"))
 
     @cached_property
     def footprint(self) -> DataFrame:
@@ -65,11 +96,16 @@ class AlphaNet:
 
     @cached_property
     def short_loops(self) -> DataFrame:
-        return relations.short_loops(self.steps)
+        one = self.follows.where(F.col("src") == F.col("dst")).select(
+            "log_id", F.lit(1).alias("loop_length"), F.col("src").alias("first"), F.col("dst").alias("second"), "n")
+        two = self._rel("l2").select("log_id", F.lit(2).alias("loop_length"), F.col("a").alias("first"),
+                                     F.col("b").alias("second"), F.col("n1").alias("n"))
+        return one.unionByName(two)
 
     @cached_property
     def inner_places(self) -> DataFrame:
-        return alpha_places(self.activities, self.follows, self.max_places)
+        """(log_id, inputs, outputs, label), checkpointed: later tables reuse it."""
+        return materialize(alpha_places(self.activities, self.follows, self.max_places))
 
     @cached_property
     def transitions(self) -> DataFrame:

@@ -29,12 +29,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tracewright/{job}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df, spark: SparkSession, name: str):
-    """Write ``df`` to the shared folder and read it back.
+def materialize(df, name: str = "table"):
+    """Compute ``df`` once and cut its lineage: write it below the shared
+    checkpoint folder and read it back.
 
-    Used where a plan reuses a result several times or grows deep; unlike a
-    local checkpoint the copy survives executor loss.
+    Used for small intermediate tables that many later steps read.  The copy
+    survives the loss of executors, and writing costs one job (an RDD
+    checkpoint would compute the plan twice).
     """
+    spark = df.sparkSession
     path = f"{run_dir(spark, 'stage')}/{name}"
-    df.write.mode("error").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)

@@ -69,11 +69,14 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, streaming: bool =
 def dedupe_records(records: DataFrame) -> DataFrame:
     """Keep one row per (topic, partition, offset): re-exports repeat whole rows.
 
-    Producer retries carry new offsets and therefore stay.  The aggregate
+    Since copies are equal in every column, a plain ``distinct`` over the
+    columns used keeps exactly one of them; it is a hash aggregate that
     combines copies map-side before the shuffle, so even a large group of
-    copies reaches one task as a single row.
+    copies reaches one task as a single row.  Producer retries carry new
+    offsets and therefore stay.
     """
-    return records.dropDuplicates(RECORD_ID)
+    cols = [c for c in ["key", "value", *RECORD_ID, "timestamp"] if c in records.columns]
+    return records.select(*cols).distinct()
 
 
 def key_value(records: DataFrame) -> DataFrame:

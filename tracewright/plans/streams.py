@@ -17,10 +17,12 @@ from tracewright.plans.discovery import NET_COLUMNS
 from tracewright.session import run_dir
 from tracewright.sources.topics import stream_table
 from tracewright.streaming import jobs
-from tracewright.streaming.common import (RunStats, ensure_folder, latest_per_key, mark_end, run_available,
+from tracewright.streaming.common import (RunStats, ensure_folder, latest_per_key, mark_end, run_available, run_until_idle,
                                           with_end_marker, write_stats)
 
 ONCE = {"availableNow": True}
+# The idle release needs processing time to pass, so that stream runs on a timer.
+EVERY_SECOND = {"processingTime": "1 second"}
 
 
 def _source(spark, folder, table, max_files=None):
@@ -123,6 +125,40 @@ def idle_flush_stream(spark: SparkSession, folder: str, base: str | None = None,
     continuation carry the same day under consecutive run numbers.
     """
     base = base or run_dir(spark, "idle_flush_stream")
-    run_available(jobs.day_runs_query(_source(spark, folder, inputs.CASE_RECORDS, max_files), base,
-                                      f"{base}/checkpoint", ONCE, idle=True))
+    run_until_idle(jobs.day_runs_query(_source(spark, folder, inputs.CASE_RECORDS, max_files), base,
+                                       f"{base}/checkpoint", EVERY_SECOND, idle=True), jobs.IDLE_SECONDS + 2)
     return _run_rows(spark.read.parquet(f"{base}/events"))
+
+
+def trace_upsert(spark: SparkSession, folder: str, base: str | None = None,
+                 max_files: int | None = None) -> DataFrame:
+    """The traces table kept current by the log-keyed stream (one row per log and case)."""
+    base = base or run_dir(spark, "trace_upsert")
+    run_available(jobs.trace_upsert_query(_source(spark, folder, inputs.LOG_RECORDS, max_files), base,
+                                          f"{base}/checkpoint", ONCE))
+    return jobs.current_traces(spark, f"{base}/traces").select(
+        "log_id", "case_id", "n_events", "activities", "first_ts", "last_ts")
+
+
+def net_table_merge(spark: SparkSession, folder: str, base: str | None = None,
+                    max_files: int | None = None) -> DataFrame:
+    """Net summaries kept current by re-mining only the logs each micro-batch changed."""
+    base = base or run_dir(spark, "net_table_merge")
+    run_available(jobs.trace_upsert_query(_source(spark, folder, inputs.LOG_RECORDS, max_files), base,
+                                          f"{base}/checkpoint", ONCE, remine=f"{base}/nets"))
+    return jobs.current_net_table(spark, f"{base}/nets", "summary").select("log_id", *jobs.SUMMARY_COLUMNS)
+
+
+def late_drop_report(spark: SparkSession, folder: str, base: str | None = None,
+                     max_files: int | None = None) -> DataFrame:
+    """Log-keyed records the tumbling discovery stream drops as late, each once.
+
+    Rows: the record id, its decoded fields, broker time, the window it
+    missed, the watermark it fell behind and the micro-batch that dropped it.
+    """
+    base = base or run_dir(spark, "late_drop_report")
+    run_available(jobs.late_drop_query(_source(spark, folder, inputs.LOG_RECORDS, max_files), base,
+                                       f"{base}/checkpoint", ONCE))
+    return jobs.dropped_records(spark, base).select(
+        "topic", "partition", "offset", "log_key", "case_id", "activity", "ts", "timestamp",
+        "window_start", "window_end", "watermark", "batch_id")

@@ -122,3 +122,39 @@ def write_stats(spark: SparkSession, stats: RunStats, path: str) -> None:
     """Append the counters of a run to a small metrics table."""
     spark.createDataFrame([(stats.batches, stats.input_rows, stats.dropped_late)],
                           "batches long, input_rows long, dropped_late long").write.mode("append").parquet(path)
+
+
+def run_until_idle(query_start, settle_seconds: float, poll_seconds: float = 0.5) -> RunStats:
+    """Run a query on a processing-time trigger until its input is drained, then stop it.
+
+    For queries with processing-time timeouts, which always ask for another
+    batch and so never end under ``availableNow``.  After the last batch
+    with data, the query keeps running for ``settle_seconds`` of processing
+    time and two more batches, so that timeouts due by then have fired.
+    """
+    import time
+
+    q = query_start()
+    try:
+        drained_at, after = None, None
+        while q.isActive:
+            last = q.lastProgress
+            idle = last is not None and int(last["numInputRows"] or 0) == 0 and not q.status["isDataAvailable"]
+            if not idle:
+                drained_at, after = None, None
+            elif drained_at is None:
+                drained_at = time.time()
+            elif after is None and time.time() - drained_at >= settle_seconds:
+                after = int(last["batchId"])
+            elif after is not None and int(last["batchId"]) >= after + 2:
+                break
+            time.sleep(poll_seconds)
+        if q.exception():
+            raise q.exception()
+    finally:
+        q.stop()
+    stats = RunStats()
+    for p in q.recentProgress:
+        stats.batches += 1
+        stats.input_rows += int(p.numInputRows or 0)
+    return stats

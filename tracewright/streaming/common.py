@@ -151,6 +151,10 @@ def run_until_idle(query_start, settle_seconds: float, poll_seconds: float = 0.5
             time.sleep(poll_seconds)
         if q.exception():
             raise q.exception()
+        # Stop between triggers, so that no batch is interrupted halfway.
+        deadline = time.time() + 30
+        while q.isActive and q.status["isTriggerActive"] and time.time() < deadline:
+            time.sleep(0.05)
     finally:
         q.stop()
     stats = RunStats()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tracewright.operators import relations
 from tracewright.operators.alpha import MAX_PLACES, alpha_places
 from tracewright.operators.eventlog import EventLog
-from tracewright.operators.steps import trace_steps
+from tracewright.operators.steps import neighbours, trace_steps
 from tracewright.session import materialize
 
 START, END, INNER = "start", "end", "inner"
@@ -44,9 +44,15 @@ class AlphaNet:
     log: EventLog
     max_places: int = MAX_PLACES
 
+    @cached_property
+    def neighbours(self) -> DataFrame:
+        """Each event with its successors, computed once and stored: every
+        relation below reads this table instead of decoding the input again."""
+        return materialize(neighbours(self.log), "neighbours")
+
     @cached_property
     def steps(self):
-        return trace_steps(self.log)
+        return trace_steps(self.log, self.neighbours)
 
     @cached_property
     def relations(self) -> DataFrame:
@@ -57,7 +63,7 @@ class AlphaNet:
         the number of events; every later step reads only this table.
         """
         s = self.steps
-        acts = relations.activities(self.log).select(
+        acts = relations.activity_counts(self.neighbours).select(
             "log_id", F.lit("act").alias("kind"), F.col("activity").alias("a"), F.lit(None).cast("string").alias("b"),
             F.col("n_events").cast("bigint").alias("n1"), F.col("n_cases").cast("bigint").alias("n2"))
         pairs = s.pairs.select("log_id", F.lit("df").alias("kind"), F.col("src").alias("a"), F.col("dst").alias("b"),

@@ -15,7 +15,12 @@ CAUSAL, REVERSE, PARALLEL, UNRELATED = "->", "<-", "||", "#"
 
 def activities(log: EventLog) -> DataFrame:
     """(log_id, activity, n_events, n_cases): the event classes of each log."""
-    return log.with_multiplicity().groupBy("log_id", "activity").agg(
+    return activity_counts(log.with_multiplicity())
+
+
+def activity_counts(events: DataFrame) -> DataFrame:
+    """Activities of events carrying ``log_id, case_id, activity`` and a multiplicity ``m``."""
+    return events.groupBy("log_id", "activity").agg(
         F.sum("m").alias("n_events"), F.countDistinct("case_id").alias("n_cases"))
 
 

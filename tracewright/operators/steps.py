@@ -34,10 +34,16 @@ def _loop_key(x, y, z):
     return F.when(hit, F.least(x, y)), F.when(hit, F.greatest(x, y))
 
 
-def trace_steps(log: EventLog) -> TraceSteps:
+def neighbours(log: EventLog) -> DataFrame:
+    """Every event with its rank in its bucket and the next two activities.
+
+    This one window is what all step relations are read from; a caller
+    mining many relations should store it once (see ``AlphaNet``) so the
+    events are decoded and sorted once.
+    """
     events = log.with_multiplicity().withColumn("_b", log.bucket_col())
     w = Window.partitionBy("log_id", "case_id", "_b").orderBy(*[F.col(c) for c in log.order])
-    ranked = events.select(
+    return events.select(
         "log_id", "case_id", "_b", "activity", "m",
         F.row_number().over(w).alias("_rn"),
         F.lead("activity", 1).over(w).alias("_n1"),
@@ -45,6 +51,11 @@ def trace_steps(log: EventLog) -> TraceSteps:
         F.lead("m", 1).over(w).alias("_m1"),
     )
 
+
+def trace_steps(log: EventLog, ranked: DataFrame | None = None) -> TraceSteps:
+    """Step relations of ``log``, from its :func:`neighbours` (computed here unless given)."""
+    ranked = neighbours(log) if ranked is None else ranked
+
     # Pairs inside a bucket: each row with its successor, plus m - 1
     # self-pairs for a row standing for m identical events.
     inner_pairs = ranked.select(

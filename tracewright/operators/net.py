@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tracewright.operators import relations
 from tracewright.operators.alpha import MAX_PLACES, alpha_places
 from tracewright.operators.eventlog import EventLog
-from tracewright.operators.steps import neighbours, trace_steps
+from tracewright.operators.steps import LOOP2, PAIR, neighbours, trace_steps
 from tracewright.session import materialize
 
 START, END, INNER = "start", "end", "inner"
@@ -66,15 +66,24 @@ class AlphaNet:
         acts = relations.activity_counts(self.neighbours).select(
             "log_id", F.lit("act").alias("kind"), F.col("activity").alias("a"), F.lit(None).cast("string").alias("b"),
             F.col("n_events").cast("bigint").alias("n1"), F.col("n_cases").cast("bigint").alias("n2"))
-        pairs = s.pairs.select("log_id", F.lit("df").alias("kind"), F.col("src").alias("a"), F.col("dst").alias("b"),
-                               F.col("n").cast("bigint").alias("n1"), F.lit(None).cast("bigint").alias("n2"))
+        steps = s.tagged.select("log_id", "kind", "a", "b", F.col("n").cast("bigint").alias("n1"),
+                                F.lit(None).cast("bigint").alias("n2"))
         bnd = relations.boundaries(s).select(
             "log_id", F.lit("bnd").alias("kind"), F.col("activity").alias("a"), F.lit(None).cast("string").alias("b"),
             F.col("n_start").cast("bigint").alias("n1"), F.col("n_end").cast("bigint").alias("n2"))
-        loops = s.loops2.select("log_id", F.lit("l2").alias("kind"), F.col("first").alias("a"),
-                                F.col("second").alias("b"), F.col("n").cast("bigint").alias("n1"),
-                                F.lit(None).cast("bigint").alias("n2"))
-        return materialize(acts.unionByName(pairs).unionByName(bnd).unionByName(loops))
+        return materialize(acts.unionByName(steps).unionByName(bnd))
+
+    @cached_property
+    def log_sizes(self) -> DataFrame:
+        """(log_id, n_traces, n_events) read from the relation table.
+
+        Events are summed over activities; every trace has exactly one start
+        activity, so the start counts sum to the number of traces.
+        """
+        r = self.relations
+        return r.groupBy("log_id").agg(
+            F.sum(F.when(F.col("kind") == "bnd", F.col("n1"))).cast("bigint").alias("n_traces"),
+            F.sum(F.when(F.col("kind") == "act", F.col("n1"))).cast("bigint").alias("n_events"))
 
     def _rel(self, kind: str) -> DataFrame:
         return self.relations.where(F.col("kind") == kind)
@@ -88,7 +97,7 @@ class AlphaNet:
     @cached_property
     def follows(self) -> DataFrame:
         """(log_id, src, dst, n)."""
-        return self._rel("df").select("log_id", F.col("a").alias("src"), F.col("b").alias("dst"), F.col("n1").alias("n"))
+        return self._rel(PAIR).select("log_id", F.col("a").alias("src"), F.col("b").alias("dst"), F.col("n1").alias("n"))
 
     @cached_property
     def boundaries(self) -> DataFrame:
@@ -104,7 +113,7 @@ class AlphaNet:
     def short_loops(self) -> DataFrame:
         one = self.follows.where(F.col("src") == F.col("dst")).select(
             "log_id", F.lit(1).alias("loop_length"), F.col("src").alias("first"), F.col("dst").alias("second"), "n")
-        two = self._rel("l2").select("log_id", F.lit(2).alias("loop_length"), F.col("a").alias("first"),
+        two = self._rel(LOOP2).select("log_id", F.lit(2).alias("loop_length"), F.col("a").alias("first"),
                                      F.col("b").alias("second"), F.col("n1").alias("n"))
         return one.unionByName(two)
 

@@ -18,15 +18,30 @@ from pyspark.sql import functions as F
 from tracewright.operators.eventlog import EventLog
 
 
+PAIR, LOOP2 = "df", "l2"
+
+
 @dataclass
 class TraceSteps:
-    """``pairs``: (log_id, src, dst, n); ``loops2``: (log_id, first, second, n);
+    """``tagged``: (log_id, kind, a, b, n), directly-follows pairs (kind
+    ``df``) and length-two loops (kind ``l2``) from one aggregation;
     ``bounds``: (log_id, case_id, first_activity, last_activity)."""
 
-    pairs: DataFrame
-    loops2: DataFrame
+    tagged: DataFrame
     bounds: DataFrame
 
+    @property
+    def pairs(self) -> DataFrame:
+        """(log_id, src, dst, n)."""
+        return self.tagged.where(F.col("kind") == PAIR).select(
+            "log_id", F.col("a").alias("src"), F.col("b").alias("dst"), "n")
+
+    @property
+    def loops2(self) -> DataFrame:
+        """(log_id, first, second, n)."""
+        return self.tagged.where(F.col("kind") == LOOP2).select(
+            "log_id", F.col("a").alias("first"), F.col("b").alias("second"), "n")
+
 
 def _loop_key(x, y, z):
     """(first, second) of an ``x y x`` window with x != y, else nulls."""
@@ -56,18 +71,19 @@ def trace_steps(log: EventLog, ranked: DataFrame | None = None) -> TraceSteps:
     """Step relations of ``log``, from its :func:`neighbours` (computed here unless given)."""
     ranked = neighbours(log) if ranked is None else ranked
 
-    # Pairs inside a bucket: each row with its successor, plus m - 1
-    # self-pairs for a row standing for m identical events.
-    inner_pairs = ranked.select(
-        "log_id",
-        F.explode(F.array(
-            F.struct(F.col("activity").alias("src"), F.col("_n1").alias("dst"), F.lit(1).cast("long").alias("n")),
-            F.struct(F.col("activity").alias("src"), F.col("activity").alias("dst"), (F.col("m") - 1).alias("n")),
-        )).alias("p"),
-    ).select("log_id", "p.*").where(F.col("dst").isNotNull() & (F.col("n") > 0))
+    # Inside a bucket, in one pass: each row with its successor, m - 1
+    # self-pairs for a row standing for m identical events, and the
+    # length-two loop starting at the row (only if its successor is single).
+    def item(kind, a, b, n):
+        return F.struct(F.lit(kind).alias("kind"), a.alias("a"), b.alias("b"), n.cast("long").alias("n"))
 
     f, s = _loop_key(F.col("activity"), F.col("_n1"), F.col("_n2"))
-    inner_loops = ranked.where(F.col("_m1") == 1).select("log_id", f.alias("first"), s.alias("second"))
+    one = F.lit(1)
+    inner = ranked.select("log_id", F.explode(F.array(
+        item(PAIR, F.col("activity"), F.col("_n1"), one),
+        item(PAIR, F.col("activity"), F.col("activity"), F.col("m") - 1),
+        item(LOOP2, F.when(F.col("_m1") == 1, f), s, one),
+    )).alias("t")).select("log_id", "t.*").where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("n") > 0))
 
     # One summary row per bucket: its first two and last two events
     # (expanded by multiplicity) and its event count.
@@ -93,20 +109,19 @@ def trace_steps(log: EventLog, ranked: DataFrame | None = None) -> TraceSteps:
         F.lead("f1", 2).over(ws).alias("nnf1"),
     ).where(F.col("nf1").isNotNull())
 
-    cross_pairs = edges.select("log_id", F.col("l1").alias("src"), F.col("nf1").alias("dst"), F.lit(1).cast("long").alias("n"))
+    # Across each bucket edge: the pair (last, next first) and the
+    # length-two loops whose three events straddle the edge.
     windows = [
         (F.col("el2"), F.col("l1"), F.col("nf1")),
         (F.col("l1"), F.col("nf1"), F.when(F.col("ncnt") >= 2, F.col("nef2"))),
         (F.col("l1"), F.col("nf1"), F.when(F.col("ncnt") == 1, F.col("nnf1"))),
     ]
-    cross_loops = edges.select("log_id", F.explode(F.array(*[
-        F.struct(_loop_key(x, y, z)[0].alias("first"), _loop_key(x, y, z)[1].alias("second")) for x, y, z in windows
-    ])).alias("t")).select("log_id", "t.*")
-
-    pairs = (inner_pairs.unionByName(cross_pairs)
-             .groupBy("log_id", "src", "dst").agg(F.sum("n").alias("n")))
-    loops2 = (inner_loops.unionByName(cross_loops).where(F.col("first").isNotNull())
-              .groupBy("log_id", "first", "second").agg(F.count(F.lit(1)).alias("n")))
+    cross = edges.select("log_id", F.explode(F.array(
+        item(PAIR, F.col("l1"), F.col("nf1"), one),
+        *[item(LOOP2, *_loop_key(x, y, z), one) for x, y, z in windows],
+    )).alias("t")).select("log_id", "t.*").where(F.col("a").isNotNull())
+
+    tagged = inner.unionByName(cross).groupBy("log_id", "kind", "a", "b").agg(F.sum("n").alias("n"))
     bounds = summary.groupBy("log_id", "case_id").agg(
         F.min_by("f1", "_b").alias("first_activity"), F.max_by("l1", "_b").alias("last_activity"))
-    return TraceSteps(pairs, loops2, bounds)
+    return TraceSteps(tagged, bounds)

@@ -17,6 +17,19 @@ def window_key(key: Column, start: Column, end: Column) -> Column:
                     F.unix_millis(end).cast("string"), F.lit(")"))
 
 
+# A windowed log name: the key, then the window bounds in epoch milliseconds.
+WINDOW_KEY_PATTERN = r"(?s)^(.*)\[(-?[0-9]+),(-?[0-9]+)\)$"
+
+
+def window_of_key(name: Column) -> dict[str, Column]:
+    """The inverse of :func:`window_key`: window_key, log_key, window_start and window_end of a log name."""
+    def part(i):
+        return F.regexp_extract(name, WINDOW_KEY_PATTERN, i)
+    return {"window_key": name, "log_key": part(1),
+            "window_start": F.timestamp_millis(part(2).cast("long")),
+            "window_end": F.timestamp_millis(part(3).cast("long"))}
+
+
 def by_day(events: DataFrame, tz: str = "UTC", ts: str = "ts", name: str = "log_id") -> DataFrame:
     """Tag each event with the calendar day of its payload time in ``tz``."""
     return events.withColumn(name, utc_day(F.col(ts), tz))

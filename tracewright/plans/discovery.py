@@ -28,18 +28,32 @@ class Discovery:
     """Nets of the logs in ``events`` (log_id, case_id, activity + order columns).
 
     ``attrs`` names extra per-log columns (such as window bounds) carried
-    through from the events to the result rows.
+    through to the result rows.  When ``attrs_of`` derives them from the
+    log name, or there are none, trace and event counts come from the
+    miner's relation table and the events are read only once; otherwise
+    they are counted over the events in a second pass.
     """
 
-    def __init__(self, events: DataFrame, order=("seq",), bucket=None, attrs: tuple[str, ...] = ()):
+    def __init__(self, events: DataFrame, order=("seq",), bucket=None, attrs: tuple[str, ...] = (),
+                 attrs_of=None):
         self.events = events
         self.attrs = list(attrs)
+        self.attrs_of = attrs_of
         self.net = AlphaNet(EventLog(events.select("log_id", "case_id", "activity", *order), tuple(order), bucket))
 
+    def stats(self) -> DataFrame:
+        """(log_id, attrs..., n_traces, n_events)."""
+        if self.attrs and self.attrs_of is None:
+            return self.events.groupBy("log_id", *self.attrs).agg(
+                F.countDistinct("case_id").alias("n_traces"), F.count(F.lit(1)).alias("n_events"))
+        sizes = self.net.log_sizes
+        if not self.attrs:
+            return sizes
+        derived = self.attrs_of(F.col("log_id"))
+        return sizes.select("log_id", *[derived[a].alias(a) for a in self.attrs], "n_traces", "n_events")
+
     def rows(self, with_pnml: bool = True) -> DataFrame:
-        stats = self.events.groupBy("log_id", *self.attrs).agg(
-            F.countDistinct("case_id").alias("n_traces"), F.count(F.lit(1)).alias("n_events"))
-        out = stats.join(self.net.summary, "log_id")
+        out = self.stats().join(self.net.summary, "log_id")
         if with_pnml:
             docs = export.pnml_documents(self.net).select(F.col("key").alias("log_id"), F.col("value").alias("pnml"))
             out = out.join(docs, "log_id")
@@ -103,7 +117,8 @@ def day_run_discovery(spark: SparkSession, folder: str) -> DataFrame:
 
 def _window_discovery(spark: SparkSession, folder: str, hopping: bool) -> DataFrame:
     ev = logs.windowed_events(spark, folder, hopping).withColumn("log_id", F.col("window_key"))
-    return Discovery(ev, attrs=("window_key", "log_key", "window_start", "window_end")).rows()
+    return Discovery(ev, attrs=("window_key", "log_key", "window_start", "window_end"),
+                     attrs_of=windows.window_of_key).rows()
 
 
 def hopping_discovery(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,7 +172,7 @@ def _with_activities(d: Discovery, rows: DataFrame) -> DataFrame:
 def window_net_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Where each log key's net changes between consecutive tumbling windows."""
     ev = logs.windowed_events(spark, folder, hopping=False).withColumn("log_id", F.col("window_key"))
-    d = Discovery(ev, attrs=("log_key", "window_start"))
+    d = Discovery(ev, attrs=("log_key", "window_start"), attrs_of=windows.window_of_key)
     cur = _with_activities(d, d.rows(with_pnml=False))
     out = _changes(cur, "log_key", "window_start", "prev_window_start")
     return out.select("log_key", "window_start", "prev_window_start", "added_places", "removed_places",

@@ -8,13 +8,13 @@ word, one also the script or language signs seen so far in the text and how the
 previous word ended.  Contexts are hashed into tables of fixed size.
 
 The predictors' log odds are added with weights that the depth in the tree
-selects.  Weights are learned online, block by block, against counts without
-the bit in question, and an adaptive probability map then corrects the mixed
-odds by what followed such odds in training.  Both are sums over blocks, so
-tasks learn separately and are merged exactly.
+selects.  Learning is online: each block of words is predicted with what the
+task has counted so far, which improves the weights, and is counted then.  An
+adaptive probability map corrects the mixed odds by what followed such odds.
+Counts, weights and map are kept as sums, so what tasks learn separately is
+added up.
 
-Four passes read the whole corpus: word counts, context counts, mixing, and
-scores.  What leaves a task is bounded by the size of the tables.  A null or
+Three passes read the whole corpus: word counts, learning and scores.  What leaves a task is bounded by the size of the tables.  A null or
 empty text has one token, its end.  An unseen word counts as the one word
 outside the vocabulary.
 """
@@ -43,7 +43,7 @@ INPUTS = 3
 #: The map's steps: log odds in halves from -12 to 12.
 STEPS = 49
 #: Words whose bits are worked on at once, which bounds memory for texts of any length.
-BLOCK = 100_000
+BLOCK = 3_000
 #: Distinct words a task gathers before it hands on what it has.
 GATHERED = 300_000
 PRIOR = 4.0
@@ -74,7 +74,6 @@ class Tree:
             parent[[a, b]], side[b], ones[total], sums[total] = total, 1, n1, n0 + n1
             heapq.heappush(heap, (n0 + n1, total))
             total += 1
-        self.odds_one, self.odds_zero = ones, sums - ones
         paths, at = [], np.arange(len(counts))
         root = total - 1
         while (live := at != root).any():
@@ -82,10 +81,16 @@ class Tree:
             at = np.where(live, parent[at], root)
         owner = np.concatenate([p[0] for p in paths]) if paths else np.empty(0, int)
         order = np.lexsort((-np.repeat(np.arange(len(paths)), [len(p[0]) for p in paths]), owner))
-        self.node = np.concatenate([p[1] for p in paths])[order] if paths else np.empty(0, np.int32)
-        self.bit = np.concatenate([p[2] for p in paths])[order] if paths else np.empty(0, np.int8)
+        node = np.concatenate([p[1] for p in paths])[order] if paths else np.empty(0, np.int32)
         self.length = np.bincount(owner, minlength=len(counts))
         self.start = self.length.cumsum() - self.length
+        # Each step of each path, word after word.
+        bit = np.concatenate([p[2] for p in paths])[order] if paths else np.empty(0, np.int8)
+        #: A hash of the node, with the bit taken there as its lowest bit.
+        self.hash = (node.astype(np.uint32) * np.uint32(0x85EBCA6B) & ~np.uint32(1)) | bit.astype(np.uint32)
+        #: The prior weight of a one (real part) and of a zero at the node.
+        one, zero = ones[node], (sums - ones)[node]
+        self.prior = (PRIOR * one / (one + zero) + 0.001 + 1j * (PRIOR * zero / (one + zero) + 0.001)).astype(np.complex64)
         # Signs of a word that later words can use: its last non-ASCII letter, and a last byte that is no letter.
         self.letter, self.ending = np.zeros(len(counts), np.int64), np.zeros(len(counts), np.int64)
         for word, i in self.index.items():
@@ -98,9 +103,10 @@ class Tree:
 @dataclass
 class Model:
     tree: Tree
-    #: Counts of zeros and ones for the two hashed contexts.
+    #: Counts of zeros and ones, as complex numbers, for each hashed context.
     tables: np.ndarray
     weights: np.ndarray
+    #: What the adaptive map adds to the odds, by depth and step.
     map: np.ndarray
 
 
@@ -113,39 +119,42 @@ def contexts(tree: Tree, words: np.ndarray) -> np.ndarray:
 
 
 def spread(tree: Tree, words: np.ndarray, seen: np.ndarray):
-    """Node, bit, depth, owning word and table slots of each bit of a block of words."""
+    """For each bit of a block of words: its word, value, depth, place in the paths and slot in each context's table."""
     lengths = tree.length[words]
+    first = lengths.cumsum() - lengths
+    every = np.arange(lengths.sum())
     owner = np.repeat(np.arange(len(words)), lengths)
-    depth = np.arange(len(owner)) - np.repeat(lengths.cumsum() - lengths, lengths)
-    place = depth + tree.start[words][owner]
-    node, bit = tree.node[place], tree.bit[place]
-    mixed = ((seen.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))[:, owner]
-    mixed ^= node.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-    mixed *= np.uint64(0x94D049BB133111EB)
-    return node, bit, np.minimum(depth, DEPTHS - 1), owner, (mixed >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-
-
-def evidence(model: Model, node, bit, slots, without: bool) -> np.ndarray:
-    """Log odds of a one by each predictor; ``without`` takes the bit itself out of the counts."""
-    one, zero = model.tree.odds_one[node], model.tree.odds_zero[node]
-    share = one / (one + zero)
-    rows = [np.log((one + 0.1) / (zero + 0.1))]
+    depth = np.minimum(every - np.repeat(first, lengths), DEPTHS - 1)
+    place = every + np.repeat(tree.start[words] - first, lengths)
+    own = tree.hash[place]
+    bit = (own & np.uint32(1)).astype(np.int64)
+    own &= ~np.uint32(1)
+    slots = []
+    for context in seen:
+        mixed = np.repeat((context.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32), lengths)
+        mixed ^= own
+        mixed *= np.uint32(0xC2B2AE35)
+        mixed ^= mixed >> np.uint32(15)
+        mixed *= np.uint32(0x27D4EB2F)
+        slots.append((mixed >> np.uint32(32 - SLOT_BITS)).astype(np.int64))
+    return owner, bit, depth, place, slots
+
+
+def evidence(model: Model, place: np.ndarray, slots: list[np.ndarray]) -> list[np.ndarray]:
+    """Log odds of a one by each predictor."""
+    prior = model.tree.prior[place]
+    one, zero = prior.real.copy(), prior.imag.copy()
+    rows = [np.log(one / zero)]
     for table, slot in zip(model.tables, slots):
-        n0, n1 = table[2 * slot], table[2 * slot + 1]
-        if without:
-            n0, n1 = np.maximum(n0 - (bit == 0), 0), np.maximum(n1 - bit, 0)
-        rows.append(np.log((n1 + PRIOR * share + 0.01) / (n0 + PRIOR * (1 - share) + 0.01)))
-    return np.stack(rows)
+        counts = table[slot]  # zeros are the real part and ones the imaginary one, so both come at once
+        rows.append(np.log((counts.imag + one) / (counts.real + zero)))
+    return rows
 
 
 def step(odds: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(2 * odds) + STEPS // 2, 0, STEPS - 1).astype(np.int64)
 
 
-def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
-
-
 def solve(sums: np.ndarray) -> np.ndarray:
     """Weights per depth from summed curvature and response; without data each predictor has an equal share."""
     curve = sums[:, :INPUTS] + np.eye(INPUTS)
@@ -165,7 +174,8 @@ def blocks(tree: Tree, texts_: list[str]):
 def gathered(docs: DataFrame, make, size: int) -> np.ndarray:
     """The sum over all tasks of an array of ``size`` numbers.
 
-    ``make()`` returns a function that takes texts and the array to add to.
+    ``make()`` returns a function that takes texts and the array to add to,
+    and one that completes the array.
     Tasks hand on stretches that are not empty, Spark adds those up, and only
     the sum, whose size is fixed, reaches the driver.
     """
@@ -174,10 +184,11 @@ def gathered(docs: DataFrame, make, size: int) -> np.ndarray:
     stretch = 1 << 14
 
     def run(batches):
-        add, total = make(), np.zeros(size, np.float64)
+        (add, finish), total = make(), np.zeros(size, np.float64)
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE):
                 add(batch.column("text").slice(start, SLICE).to_pylist(), total)
+        finish(total)
         parts = [(i, total[i:i + stretch]) for i in range(0, size, stretch) if total[i:i + stretch].any()]
         yield pa.RecordBatch.from_pydict({"at": pa.array([i for i, _ in parts], pa.int64()),
                                           "part": pa.array([p.astype(np.float32).tobytes() for _, p in parts], pa.binary())})
@@ -219,37 +230,29 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def learn(train: DataFrame, words: list[tuple[bytes, int]], other: int) -> Model:
-    """Context counts, then weights and map, from the training texts."""
-    sc, slots = train.sparkSession.sparkContext, 2 << SLOT_BITS
-    tree = sc.broadcast(Tree(words, other))
-
-    def make_counts():
-        own = tree.value
-
-        def add(texts_, total):
-            for words_, seen, _ in blocks(own, texts_):
-                _, bit, _, _, at = spread(own, words_, seen)
-                for i, slot in enumerate(at):
-                    total[i * slots:(i + 1) * slots] += np.bincount(2 * slot + bit, minlength=slots)
-        return add
-
-    tables = gathered(train, make_counts, 2 * slots).reshape(2, slots)
-    flat = np.zeros((DEPTHS, STEPS, 2), np.float32)
-    first = Model(tree.value, tables, solve(np.zeros((DEPTHS, INPUTS + 1, INPUTS))), flat)
-    started = sc.broadcast(first)
-    n_weights = DEPTHS * (INPUTS + 1) * INPUTS
+    """Context counts, weights and map from one pass over the training texts."""
+    slots = 2 << SLOT_BITS
+    tree = Tree(words, other)
+    shared = train.sparkSession.sparkContext.broadcast(tree)
+    n_weights, n_map = DEPTHS * (INPUTS + 1) * INPUTS, DEPTHS * STEPS * 2
 
-    def make_mixing():
-        model = started.value
+    def make():
+        own = shared.value
+        tables = np.zeros((2, slots), np.float32)
+        model = Model(own, tables.view(np.complex64), None, None)
 
         def add(texts_, total):
             sums = total[:n_weights].reshape(DEPTHS, INPUTS + 1, INPUTS)
-            for words_, seen, _ in blocks(model.tree, texts_):
-                node, bit, depth, _, at = spread(model.tree, words_, seen)
-                x = evidence(model, node, bit, at, without=True)
-                odds = (x * solve(sums)[depth].T).sum(0)
-                p = np.clip(sigmoid(odds), 1e-4, 1 - 1e-4)
-                total[n_weights:] += np.bincount((depth * STEPS + step(odds)) * 2 + bit, minlength=flat.size)
+            for words_, seen, _ in blocks(own, texts_):
+                # Every bit is predicted first and counted afterwards.
+                _, bit, depth, place, found = spread(own, words_, seen)
+                x = evidence(model, place, found)
+                weights = solve(sums).astype(np.float32)
+                odds = weights[:, 0][depth] * x[0]
+                for i in range(1, INPUTS):
+                    odds += weights[:, i][depth] * x[i]
+                p = 1 / (1 + np.exp(-np.clip(odds, -9, 9)))
+                total[n_weights:n_weights + n_map] += np.bincount((depth * STEPS + step(odds)) * 2 + bit, minlength=n_map)
                 curve = p * (1 - p)
                 wanted = curve * odds + bit - p
                 for i in range(INPUTS):
@@ -257,22 +260,30 @@ def learn(train: DataFrame, words: list[tuple[bytes, int]], other: int) -> Model
                         sums[:, i, j] += np.bincount(depth, curve * x[i] * x[j], DEPTHS)
                         sums[:, j, i] = sums[:, i, j]
                     sums[:, INPUTS, i] += np.bincount(depth, wanted * x[i], DEPTHS)
-        return add
+                for table, slot in zip(tables, found):
+                    np.add.at(table, 2 * slot + bit, np.float32(1))
+
+        def finish(total):
+            total[n_weights + n_map:] = tables.ravel()
+        return add, finish
 
-    learned = gathered(train, make_mixing, n_weights + flat.size)
-    return Model(tree.value, tables, solve(learned[:n_weights].reshape(DEPTHS, INPUTS + 1, INPUTS).astype(float)),
-                 learned[n_weights:].reshape(flat.shape))
+    learned = gathered(train, make, n_weights + n_map + 2 * slots)
+    tables = learned[n_weights + n_map:].copy().view(np.complex64).reshape(2, -1)
+    zeros, ones = learned[n_weights:n_weights + n_map].reshape(DEPTHS, STEPS, 2).transpose(2, 0, 1)
+    middle = (np.arange(STEPS) - STEPS // 2) / 2
+    prior = 1 / (1 + np.exp(-middle))
+    seen_odds = np.log((ones + 50 * prior) / (zeros + 50 * (1 - prior)))
+    return Model(tree, tables, solve(learned[:n_weights].reshape(DEPTHS, INPUTS + 1, INPUTS).astype(float)),
+                 ((seen_odds - middle) / 2).astype(np.float32).ravel())
 
 
 def word_scores(model: Model, words: np.ndarray, seen: np.ndarray) -> np.ndarray:
     """log10 probability of each word of a block."""
-    node, bit, depth, owner, at = spread(model.tree, words, seen)
-    odds = (evidence(model, node, bit, at, without=False) * model.weights[depth].T).sum(0)
-    zeros, ones = model.map[depth, step(odds)].T
-    prior = sigmoid(odds)
-    refined = np.log((ones + 50 * prior + 1e-3) / (zeros + 50 * (1 - prior) + 1e-3))
-    odds = (odds + refined) / 2
-    return -np.bincount(owner, np.logaddexp(0, np.where(bit == 1, -odds, odds)), len(words)) / np.log(10)
+    owner, bit, depth, place, slots = spread(model.tree, words, seen)
+    odds = sum(w[depth] * row for w, row in zip(model.weights.T.astype(np.float32), evidence(model, place, slots)))
+    odds += model.map[depth * STEPS + step(odds)]
+    odds *= (1 - 2 * bit).astype(np.float32)
+    return -np.bincount(owner, np.log1p(np.exp(np.minimum(odds, 60))), len(words)) / np.log(10)
 
 
 def score(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
@@ -285,7 +296,8 @@ def score(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     docs = texts(docs).withColumn("held_out", is_held_out(F.col("doc_id")))
     table = materialize(word_counts(docs), "words")
     total, kinds = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    words = sorted((bytes(word), n) for word, n in frequent_terms(table, "n", ["word", "n"], frequent))
+    words = [(bytes(word), n) for word, n in frequent_terms(table, "n", ["word", "n"], frequent)]
+    words.sort(key=lambda row: (-row[1], row[0]))  # frequent words side by side in memory are found faster
     other, other_kinds = total - sum(n for _, n in words), kinds - len(words)
     model = spark.sparkContext.broadcast(learn(docs.where("not held_out"), words, other))
     counts = np.array([0, *(n for _, n in words)], float)

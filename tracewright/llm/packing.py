@@ -147,3 +147,8 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = N
 def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     path = tokenizer or tokenizer_file("byte_bpe_50k.json")
     return pack(materialize(checksummed(cut_documents(docs, path)), "pieces"))
+
+
+def pack_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Where each piece of the documents lies in the training sequences."""
+    return pack_documents(spark, docs)

@@ -123,3 +123,21 @@ def quality(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition measures and the rules' verdict for every document."""
     return quality(read_table(spark, folder, "documents"))
+
+
+def kept_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """The documents that the rules keep, with all their columns."""
+    import pyarrow as pa
+
+    def run(batches):
+        for batch in batches:
+            place = batch.schema.get_field_index("text")
+            yield batch.filter(pa.array([measure(text.as_py() or "", limits)["kept"] for text in batch.column(place)],
+                                        pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The documents that pass the quality rules."""
+    return kept_documents(docs)

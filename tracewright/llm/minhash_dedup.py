@@ -13,8 +13,8 @@ coordinates then bring likely links together.
 No step writes all pairs of a group:
 
 * Documents with the same set are one class, and only one of them goes on.
-* In each band bucket, members are compared with a few pivots instead of each
-  other.  Members that are already in one component are not compared again.
+* In each band bucket, members are compared with a few central pivots instead
+  of each other.  Members that are already in one component are not compared again.
   Buckets that still hold several components get four times the pivots in the
   next round, until every pair that could add a link has been compared.
 
@@ -108,8 +108,11 @@ def near_groups(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
         i, F.substring("signature", i * width + 1, F.lit(width)))))
     banded = classes.select("id", band.alias("bucket"))
     # Most buckets have one member and are left behind here.
-    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    buckets = materialize(banded.join(shared, "bucket"), "buckets")
+    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = materialize(banded.join(shared, "bucket"), "met")
+    # The text that others were copied from shares buckets with most of them; copies meet each other less often.
+    central = met.groupBy("id").agg(F.sum("n").alias("central"))
+    buckets = materialize(met.drop("n").join(central, "id"), "buckets")
 
     links, groups, pivots = None, None, 1
     while True:
@@ -141,19 +144,20 @@ def _labelled(buckets: DataFrame, groups: DataFrame | None) -> DataFrame:
 
 
 def _slot(pivots: int):
-    """Members of a bucket that fall into one slot share a pivot, the one with the smallest id."""
+    """Members of a bucket that fall into one slot share a pivot, the most central one."""
     return F.pmod(F.xxhash64("id", F.lit(pivots)), F.lit(pivots))
 
 
 def _pairs(buckets: DataFrame, groups: DataFrame | None, pivots: int) -> DataFrame:
     """Distinct pairs of a bucket's pivots with its members of other components."""
     members = _labelled(buckets, groups)
-    chosen = (members.groupBy("bucket", _slot(pivots).alias("slot")).agg(F.min(F.struct("id", "component")).alias("p"))
-              .select("bucket", F.col("p.id").alias("pivot"), F.col("p.component").alias("pivot_component")))
+    chosen = (members.groupBy("bucket", _slot(pivots).alias("slot")).agg(F.max(F.struct("central", "id", "component")).alias("p"))
+              .select("bucket", F.col("p.id").alias("pivot"), F.col("p.component").alias("pivot_component"),
+                      F.col("p.central").alias("pivot_central")))
     pairs = members.join(chosen, "bucket").where("component != pivot_component")
     if pivots == 1:
-        # First every document meets only the smallest of its pivots; that settles most groups.
-        return pairs.groupBy(F.col("id").alias("b")).agg(F.min("pivot").alias("a"))
+        # First every document meets only the most central of its pivots; that settles most groups.
+        return pairs.groupBy(F.col("id").alias("b")).agg(F.max_by("pivot", F.struct("pivot_central", "pivot")).alias("a"))
     return pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
 
 

@@ -29,11 +29,10 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracewright.llm.pieces import tokenizer_file
-from tracewright.llm.tables import map_slices, read_table, texts
+from tracewright.llm.tables import map_slices, read_table, texts, tokenizer_file
 
 #: Stands for the word-end suffix inside the automaton; a private character no byte maps to.
-WORD_END = ""
+WORD_END = "\ue000"
 #: Words, pieces and pairs that a worker remembers, of each; a full memory is emptied, which costs only time.
 CACHED = 600_000
 NEVER = float("inf")

@@ -17,12 +17,13 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracewright.llm.pieces import piece_encoder, tokenizer_file
-from tracewright.llm.tables import map_slices, read_table, texts
+from tracewright.llm.pieces import piece_encoder
+from tracewright.llm.tables import map_slices, read_table, texts, tokenizer_file
 from tracewright.session import materialize
 
 LENGTH = 2048
@@ -34,12 +35,11 @@ def cut_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, separat
     """Pieces of every document: ``doc_id, piece, start, length, ids`` (little-endian unsigned 32-bit)."""
     def make():
         encoder = piece_encoder(tokenizer)
-        end = separator.to_bytes(4, "little")
 
         def cut(cols):
             out = {"doc_id": [], "piece": [], "start": [], "length": [], "ids": []}
             for doc_id, text in zip(cols["doc_id"], cols["text"]):
-                ids = encoder.encode(text) + end
+                ids = np.array([*encoder.encode(text), separator], "<u4").tobytes()
                 total = len(ids) // 4
                 edges = [0, *range((total - 1) % length + 1, total + 1, length)]
                 for piece, (a, b) in enumerate(zip(edges, edges[1:])):

@@ -1,30 +1,25 @@
-"""Byte-level BPE over cached pieces.
+"""Byte-level BPE: encoding whole texts, and the stretches that are encoded on their own.
 
 A byte-level BPE tokenizer splits a text into pieces (words with their
 leading blank, digit runs, punctuation, white space) and encodes each piece on
-its own.  A corpus repeats its pieces constantly, so each worker encodes a
-piece once with the ``tokenizers`` library and then looks it up.
+its own.  The vocabulary comes from a ``tokenizers`` file.  ``tiktoken``
+encodes with it, because it gives the same ids several times faster.
 """
 
 from __future__ import annotations
 
-import os
-from array import array
+import json
 from collections import Counter
 from functools import lru_cache
 
 import regex
+import tiktoken
 
-#: Words a worker keeps; the cache is emptied beyond, which costs time but changes nothing.
-CACHED = 600_000
+from tracewright.llm.bpe_codec import byte_symbols
 
-#: What a word without ids of its own maps to.
-LOOSE = b""
-
-# White_Space is spelled out: \s of this module and of the tokenizer differ on control characters.
-SPLIT = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+           r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+SPLIT = regex.compile(PATTERN)
 
 
 def blank_separated(text: str) -> list[str]:
@@ -36,25 +31,22 @@ def blank_separated(text: str) -> list[str]:
 
 
 class PieceEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids through a cache of words.
-
-    ``words`` maps what :func:`blank_separated` returns to the ids of the word
-    with its blank.  Where white space is followed by white space, pieces
-    depend on what comes after them; such words map to LOOSE and their texts
-    are encoded as a whole.
-    """
+    """Encodes texts by one tokenizer file; strings of its special tokens are those tokens."""
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        specials = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
-        self.special = regex.compile("(" + "|".join(map(regex.escape, specials)) + ")") if specials else None
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        byte = {symbol: i for i, symbol in enumerate(byte_symbols())}
+        specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        ranks = {bytes(map(byte.__getitem__, token)): i for token, i in spec["model"]["vocab"].items() if token not in specials}
+        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN,
+                                          mergeable_ranks=ranks, special_tokens=specials)
         self.specials = set(specials)
-        self.words: dict[str, bytes] = {}
+        longest_first = sorted(specials, key=len, reverse=True)
+        self.special = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if specials else None
+
+    def encode(self, text: str) -> list[int]:
+        return self.encoding.encode(text, allowed_special="all")
 
     def parts(self, text: str) -> list[str]:
         """The text cut at the strings of special tokens, which are parts of their own."""
@@ -62,29 +54,6 @@ class PieceEncoder:
             return [text] if text else []
         return [part for part in self.special.split(text) if part]
 
-    def codes(self, strings: list[str]) -> list[bytes]:
-        return [array("I", code.ids).tobytes()
-                for code in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self._part, self.parts(text)))
-
-    def _part(self, text: str) -> bytes:
-        first, *words = blank_separated(text)
-        found = list(map(self.words.get, words))
-        if None in found:
-            new = {word for word, ids in zip(words, found) if ids is None}
-            if len(self.words) + len(new) > CACHED:
-                self.words.clear()
-                new = set(words)
-            fixed = [word for word in new if not is_loose(word)]
-            self.words.update(dict.fromkeys(new, LOOSE))
-            self.words.update(zip(fixed, self.codes(list(map(literal, fixed)))))
-            found = list(map(self.words.__getitem__, words))
-        if LOOSE in found or is_loose(first) and words:
-            return self.codes([text])[0]
-        return b"".join([*self.codes([first]), *found])
-
     def frequencies(self, text: str) -> Counter[str]:
         """How often each stretch that is encoded on its own occurs in the text: words with their blank, or pieces."""
         total: Counter[str] = Counter()
@@ -115,8 +84,3 @@ def is_loose(word: str) -> bool:
 def piece_encoder(path: str) -> PieceEncoder:
     """The worker's encoder for a tokenizer file, kept between its tasks."""
     return PieceEncoder(path)
-
-
-def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """A tokenizer's path below ``folder``, or below the folder that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

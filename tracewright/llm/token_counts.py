@@ -12,8 +12,8 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracewright.llm.pieces import piece_encoder, tokenizer_file
-from tracewright.llm.tables import map_slices, read_table, texts
+from tracewright.llm.pieces import piece_encoder
+from tracewright.llm.tables import map_slices, read_table, texts, tokenizer_file
 from tracewright.llm.terms import FREQUENT, NO_TERM, frequent_terms
 from tracewright.session import materialize
 
@@ -52,8 +52,7 @@ def piece_lengths(frequencies: DataFrame, tokenizer: str) -> DataFrame:
         encoder = piece_encoder(tokenizer)
 
         def measure(cols):
-            codes = encoder.tokenizer.encode_batch_fast(cols["piece"], add_special_tokens=False)
-            return cols | {"tokens": [len(code.ids) for code in codes]}
+            return cols | {"tokens": list(map(len, map(encoder.encode, cols["piece"])))}
         return measure
 
     return map_slices(frequencies, make, "piece string, n long, tokens int")

@@ -74,15 +74,27 @@ class Tree:
             parent[[a, b]], side[b], ones[total], sums[total] = total, 1, n1, n0 + n1
             heapq.heappush(heap, (n0 + n1, total))
             total += 1
-        paths, at = [], np.arange(len(counts))
-        root = total - 1
+        self.shape = len(counts), total - 1, parent, side, ones, sums
+        self._expand()
+
+    def __getstate__(self):
+        """Only the words and the tree's shape are sent to workers, which is a tenth of the expanded paths."""
+        return {"index": self.index, "shape": self.shape}
+
+    def __setstate__(self, state):
+        self.__dict__.update(state)
+        self._expand()
+
+    def _expand(self) -> None:
+        n_leaves, root, parent, side, ones, sums = self.shape
+        paths, at = [], np.arange(n_leaves)
         while (live := at != root).any():
             paths.append((np.flatnonzero(live), parent[at[live]], side[at[live]]))
             at = np.where(live, parent[at], root)
         owner = np.concatenate([p[0] for p in paths]) if paths else np.empty(0, int)
         order = np.lexsort((-np.repeat(np.arange(len(paths)), [len(p[0]) for p in paths]), owner))
         node = np.concatenate([p[1] for p in paths])[order] if paths else np.empty(0, np.int32)
-        self.length = np.bincount(owner, minlength=len(counts))
+        self.length = np.bincount(owner, minlength=n_leaves)
         self.start = self.length.cumsum() - self.length
         # Each step of each path, word after word.
         bit = np.concatenate([p[2] for p in paths])[order] if paths else np.empty(0, np.int8)
@@ -92,7 +104,7 @@ class Tree:
         one, zero = ones[node], (sums - ones)[node]
         self.prior = (PRIOR * one / (one + zero) + 0.001 + 1j * (PRIOR * zero / (one + zero) + 0.001)).astype(np.complex64)
         # Signs of a word that later words can use: its last non-ASCII letter, and a last byte that is no letter.
-        self.letter, self.ending = np.zeros(len(counts), np.int64), np.zeros(len(counts), np.int64)
+        self.letter, self.ending = np.zeros(n_leaves, np.int64), np.zeros(n_leaves, np.int64)
         for word, i in self.index.items():
             high = [c for c in word.decode() if c > "\x7f"] if not word.isascii() else ()
             self.letter[i] = ord(high[-1]) if high else 0

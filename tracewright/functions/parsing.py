@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign and ASCII digits, nothing else (no blanks, no decimal point).
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # Largest epoch-millisecond magnitude a microsecond timestamp can hold.
 MAX_TIMESTAMP_MILLIS = 9_223_372_036_854_775
@@ -23,7 +23,8 @@ def strict_long(text: Column) -> Column:
 
 def epoch_ms_to_ts(ms: Column) -> Column:
     """Epoch milliseconds to a UTC timestamp; null where no timestamp can hold it."""
-    return F.when(F.abs(ms) <= F.lit(MAX_TIMESTAMP_MILLIS), F.timestamp_millis(ms))
+    # abs() of the smallest 64-bit number has no value, so both ends are compared.
+    return F.when(ms.between(-MAX_TIMESTAMP_MILLIS, MAX_TIMESTAMP_MILLIS), F.timestamp_millis(ms))
 
 
 def ts_to_epoch_ms(ts: Column) -> Column:

@@ -20,13 +20,16 @@ DAY_SECONDS = 86_399
 STEP_FLOOR = 0.00001
 
 
-def file_index(variants: DataFrame) -> DataFrame:
+def file_index(lines: DataFrame) -> DataFrame:
     """(log_id, k): 0-based position of each file name in code-point order.
 
+    Files without a valid line count too, so a file keeps its number when
+    another one is emptied.
+
     The distinct file names form a small dimension table, numbered by a
     single global window.
     """
-    files = variants.select("log_id").distinct()
+    files = lines.select(F.col("file_name").alias("log_id")).distinct()
     return files.select("log_id", (F.row_number().over(Window.orderBy("log_id")) - 1).alias("k"))
 
 

@@ -73,8 +73,8 @@ def variant_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _expanded(spark: SparkSession, folder: str) -> DataFrame:
-    v = inputs.variants(spark, folder)
-    return replay.expand(v, replay.file_index(v))
+    index = replay.file_index(read_table(spark, folder, inputs.VARIANT_LINES))
+    return replay.expand(inputs.variants(spark, folder), index)
 
 
 def variant_expand(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,10 +13,12 @@ coordinates then bring likely links together.
 No step writes all pairs of a group:
 
 * Documents with the same set are one class, and only one of them goes on.
-* In each band bucket, members are compared with a few central pivots instead
-  of each other.  Members that are already in one component are not compared again.
-  Buckets that still hold several components get four times the pivots in the
-  next round, until every pair that could add a link has been compared.
+* Every document is first compared with one other, the most central of its band
+  buckets.  That links most groups.
+* Buckets that still hold several components are gathered by their most central
+  member and cut into blocks of bounded size.  A task compares the sets of two
+  blocks and returns only links that join components.  Members of a gathering's
+  largest component aren't compared with each other.
 
 A null text counts as empty.  Documents without words are linked with nothing.
 """
@@ -27,6 +29,7 @@ import hashlib
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -37,6 +40,8 @@ from tracewright.session import materialize
 
 #: A side of at most this many ids (about 60 MB in memory) is broadcast; a larger one is joined by shuffle.
 BROADCAST_ROWS = 1_000_000
+#: Documents and shingles that a block holds on average; they bound the memory of the task that compares two blocks.
+BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1_000, 500_000
 
 
 @dataclass(frozen=True)
@@ -46,8 +51,6 @@ class Settings:
     #: At similarity 0.75 a pair misses all 32 bands of 4 coordinates five times in a million.
     bands: int = 32
     rows: int = 4
-    #: Pairs whose signatures agree in fewer coordinates are not compared; 0.75 falls there once in ten million.
-    least_agreement: float = 0.55
 
 
 def shingles(text: str, n: int) -> np.ndarray:
@@ -83,30 +86,30 @@ def signature(hashes: np.ndarray, size: int) -> np.ndarray:
     return least
 
 
+def band_keys(least: np.ndarray, rows: int) -> list[int]:
+    """One 64-bit number for each band of ``rows`` coordinates; the band's place is part of it."""
+    return [xxh3_64_intdigest(least[i:i + rows].tobytes(), i) - (1 << 63) for i in range(0, len(least), rows)]
+
+
 def signatures(docs: DataFrame, settings: Settings) -> DataFrame:
-    """``doc_id, n_shingles, set_id, signature``; ``set_id`` is a digest of the whole set."""
+    """``doc_id, n_shingles, set_id, bands``; ``set_id`` is a digest of the whole set."""
     def make():
         def run(cols):
             sets = [shingles(text, settings.shingle) for text in cols["text"]]
             return {"doc_id": cols["doc_id"], "n_shingles": list(map(len, sets)),
                     "set_id": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                    "signature": [signature(s, settings.bands * settings.rows).tobytes() for s in sets]}
+                    "bands": [band_keys(signature(s, settings.bands * settings.rows), settings.rows) for s in sets]}
         return run
 
-    return map_slices(texts(docs), make, "doc_id long, n_shingles long, set_id binary, signature binary")
+    return map_slices(texts(docs), make, "doc_id long, n_shingles long, set_id binary, bands array<long>")
 
 
 def near_groups(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document."""
     signed = materialize(signatures(docs, settings), "signatures")
-    classes = materialize(
-        signed.where("n_shingles > 0").groupBy("set_id")
-        .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "classes")
-
-    width = 4 * settings.rows
-    band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(settings.bands - 1)), lambda i: F.xxhash64(
-        i, F.substring("signature", i * width + 1, F.lit(width)))))
-    banded = classes.select("id", band.alias("bucket"))
+    with_words = signed.where("n_shingles > 0").groupBy("set_id")
+    banded = materialize(with_words.agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
+                         .select("id", F.explode("bands").alias("bucket")), "bands")
     # Most buckets have one member and are left behind here.
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     met = materialize(banded.join(shared, "bucket"), "met")
@@ -114,92 +117,47 @@ def near_groups(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     central = met.groupBy("id").agg(F.sum("n").alias("central"))
     buckets = materialize(met.drop("n").join(central, "id"), "buckets")
 
-    links, groups, pivots = None, None, 1
-    while True:
-        pairs = _pairs(buckets, groups, pivots)
-        found = _confirmed(docs, pairs, classes, settings)
-        links = found if links is None else materialize(links.unionByName(found), "links")
-        if pivots == 1 or not found.isEmpty():
-            groups = components(links)
-        buckets = _unsettled(buckets, groups, pivots)
-        if buckets.isEmpty():
-            break
-        pivots *= 4
+    sets = _sets(docs, buckets.select(F.col("id").alias("doc_id")).distinct(), settings)
+    links = _links_to_centres(buckets, sets, settings)
+    links = materialize(links.unionByName(_links_in_blocks(buckets, components(links), sets, settings)), "links")
+    groups = components(links)
 
     # The smallest id of a component is that of its smallest class.
     least = groups.groupBy("component").agg(F.min("node").alias("component_id"))
-    of_class = (classes.select("set_id", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
-                .join(least, "component", "left")
+    of_class = (with_words.agg(F.min("doc_id").alias("id"))
+                .join(groups.withColumnRenamed("node", "id"), "id", "left").join(least, "component", "left")
                 .select("set_id", F.coalesce("component_id", "id").alias("component_id")))
     out = signed.select("doc_id", "n_shingles", "set_id").join(of_class, "set_id", "left")
     component = F.coalesce("component_id", "doc_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
 
-def _labelled(buckets: DataFrame, groups: DataFrame | None) -> DataFrame:
-    if groups is None:
-        return buckets.withColumn("component", F.col("id"))
-    return (buckets.join(groups.withColumnRenamed("node", "id"), "id", "left")
-            .withColumn("component", F.coalesce("component", "id")))
-
-
-def _slot(pivots: int):
-    """Members of a bucket that fall into one slot share a pivot, the most central one."""
-    return F.pmod(F.xxhash64("id", F.lit(pivots)), F.lit(pivots))
-
-
-def _pairs(buckets: DataFrame, groups: DataFrame | None, pivots: int) -> DataFrame:
-    """Distinct pairs of a bucket's pivots with its members of other components."""
-    members = _labelled(buckets, groups)
-    chosen = (members.groupBy("bucket", _slot(pivots).alias("slot")).agg(F.max(F.struct("central", "id", "component")).alias("p"))
-              .select("bucket", F.col("p.id").alias("pivot"), F.col("p.component").alias("pivot_component"),
-                      F.col("p.central").alias("pivot_central")))
-    pairs = members.join(chosen, "bucket").where("component != pivot_component")
-    if pivots == 1:
-        # First every document meets only the most central of its pivots; that settles most groups.
-        return pairs.groupBy(F.col("id").alias("b")).agg(F.max_by("pivot", F.struct("pivot_central", "pivot")).alias("a"))
-    return pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
-
-
-def _unsettled(buckets: DataFrame, groups: DataFrame, pivots: int) -> DataFrame:
-    """Buckets where two members of different components may not have been compared yet."""
-    members = _labelled(buckets, groups)
-    sizes = members.groupBy("bucket", _slot(pivots).alias("slot")).agg(
-        F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    # In the first round members met one pivot of all their buckets, so no bucket is complete by its size.
-    spare = F.sum(F.col("n") - 1) if pivots > 1 else F.lit(2)
-    left = (sizes.groupBy("bucket").agg(spare.alias("spare"), F.min("low").alias("low"), F.max("high").alias("high"))
-            .where("low != high and spare > 1").select("bucket"))
-    return materialize(buckets.join(left, "bucket", "left_semi"), "buckets")
+def _sets(docs: DataFrame, ids: DataFrame, settings: Settings) -> DataFrame:
+    """``id, size, shingles``: the full sets of some documents."""
+    ids = materialize(ids, "ids")
+    if ids.count() <= BROADCAST_ROWS:
+        ids = F.broadcast(ids)
 
-
-def _confirmed(docs: DataFrame, pairs: DataFrame, classes: DataFrame, settings: Settings) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    size = settings.bands * settings.rows
-    signed = classes.select("id", "signature")
-
-    def make_agreement():
+    def make():
         def run(cols):
-            rows = [(a, b) for a, b, x, y in zip(cols["a"], cols["b"], cols["x"], cols["y"])
-                    if (np.frombuffer(x, np.uint32) == np.frombuffer(y, np.uint32)).sum() >= settings.least_agreement * size]
-            return {"a": [a for a, _ in rows], "b": [b for _, b in rows]}
+            sets = [shingles(text, settings.shingle) for text in cols["text"]]
+            return {"id": cols["doc_id"], "size": list(map(len, sets)), "shingles": [s.tobytes() for s in sets]}
         return run
 
-    signed_pairs = (pairs.join(signed.select(F.col("id").alias("b"), F.col("signature").alias("y")), "b")
-                    .join(signed.select(F.col("id").alias("a"), F.col("signature").alias("x")), "a"))
-    likely = materialize(map_slices(signed_pairs.select("a", "b", "x", "y"), make_agreement, "a long, b long"), "likely")
-    needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    if likely.count() <= BROADCAST_ROWS // 2:
-        needed = F.broadcast(needed)
+    return materialize(map_slices(texts(docs.join(ids, "doc_id", "left_semi")), make,
+                                  "id long, size long, shingles binary"), "sets")
 
-    def make_sets():
-        return lambda cols: {"doc_id": cols["doc_id"],
-                             "shingles": [shingles(text, settings.shingle).tobytes() for text in cols["text"]]}
 
-    sets = materialize(map_slices(texts(docs.join(needed, "doc_id", "left_semi")), make_sets,
-                                  "doc_id long, shingles binary"), "sets")
+def _centre():
+    return F.max(F.struct("central", "id")).alias("centre")
 
-    def make_check():
+
+def _links_to_centres(buckets: DataFrame, sets: DataFrame, settings: Settings) -> DataFrame:
+    """Links of documents with the most central member of all their buckets."""
+    pairs = (buckets.join(buckets.groupBy("bucket").agg(_centre()), "bucket").where("id != centre.id")
+             .groupBy(F.col("id").alias("b")).agg(F.max("centre").alias("centre")).select(F.col("centre.id").alias("a"), "b"))
+
+    def make():
         def run(cols):
             out = {"a": [], "b": []}
             for a, b, x, y in zip(cols["a"], cols["b"], cols["x"], cols["y"]):
@@ -211,9 +169,90 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, classes: DataFrame, settings:
             return out
         return run
 
-    with_sets = (likely.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-                 .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a"))
-    return materialize(map_slices(with_sets.select("a", "b", "x", "y"), make_check, "a long, b long"), "links")
+    with_sets = (pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+                 .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a"))
+    return materialize(map_slices(with_sets.select("a", "b", "x", "y"), make, "a long, b long"), "links")
+
+
+def _links_in_blocks(buckets: DataFrame, groups: DataFrame, sets: DataFrame, settings: Settings) -> DataFrame:
+    """Links that join different components of documents that share a bucket."""
+    members = (buckets.join(groups.withColumnRenamed("node", "id"), "id", "left")
+               .withColumn("component", F.coalesce("component", "id")))
+    unsettled = (members.groupBy("bucket").agg(_centre(), F.min("component").alias("low"), F.max("component").alias("high"))
+                 .where("low != high").select("bucket", F.col("centre.id").alias("gathering")))
+    gathered = materialize(members.join(unsettled, "bucket").select("gathering", "id", "component").distinct()
+                           .join(sets.select("id", "size"), "id"), "gathered")
+
+    def blocks(documents, shingles_):
+        return F.ceil(F.greatest(documents / BLOCK_DOCUMENTS, shingles_ / BLOCK_SHINGLES))
+
+    parts = gathered.groupBy("gathering", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
+    whole = (parts.groupBy("gathering").agg(F.sum("n").alias("n"), F.sum("size").alias("size"),
+                                            F.max(F.struct("n", "size", "component")).alias("main"))
+             .withColumn("one", blocks(F.col("n"), F.col("size")) == 1)
+             .select("gathering", F.when(~F.col("one"), F.col("main.component")).alias("main"),
+                     F.when(F.col("one"), 1).otherwise(blocks(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size"))).alias("others"),
+                     F.when(F.col("one"), 0).otherwise(blocks(F.col("main.n"), F.col("main.size"))).alias("mains")))
+    # Blocks of the main component are numbered after the others and meet only those.
+    is_main = F.coalesce(F.col("component") == F.col("main"), F.lit(False))
+    placed = (gathered.join(whole, "gathering")
+              .withColumn("block", F.when(is_main, F.col("others") + F.pmod(F.xxhash64("id"), "mains"))
+                          .otherwise(F.pmod(F.xxhash64("id"), "others")))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.when(is_main, F.col("others"))
+                                                        .otherwise(F.col("others") + F.col("mains")) - 1)))
+              .select("gathering", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                      "block", "id", "component"))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        left, right = rows["block"] == rows["low"].iloc[0], rows["block"] == rows["high"].iloc[0]
+        return joining_links(rows[left], rows[right], settings.percent)
+
+    return (placed.join(sets.select("id", "shingles"), "id").groupBy("gathering", "low", "high")
+            .applyInPandas(compare, "a long, b long"))
+
+
+def joining_links(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links ``a, b`` between two blocks of ``id, component, shingles``, as few as join what all links would join."""
+    sides = [[np.frombuffer(s, np.uint64) for s in side["shingles"]] for side in (left, right)]
+    sizes = [np.array([len(s) for s in side], np.int64) for side in sides]
+    both = np.zeros((len(left), len(right)), np.float32)
+    if len(left) and len(right):
+        joint = np.intersect1d(*(np.concatenate(side) for side in sides))
+        entries = []
+        for side, size in zip(sides, sizes):
+            values, row = np.concatenate(side), np.repeat(np.arange(len(size)), size)
+            column = np.minimum(np.searchsorted(joint, values), max(len(joint) - 1, 0))
+            known = joint[column] == values if len(joint) else np.zeros(len(values), bool)
+            order = np.argsort(column[known], kind="stable")
+            entries.append((row[known][order], column[known][order]))
+        # Common shingles are counted as a product of 0/1 matrices, some columns at a time.
+        for start in range(0, len(joint), 4096):
+            dense = []
+            for (row, column), size in zip(entries, sizes):
+                low, high = np.searchsorted(column, (start, start + 4096))
+                part = np.zeros((len(size), min(4096, len(joint) - start)), np.float32)
+                part[row[low:high], column[low:high] - start] = 1
+                dense.append(part)
+            both += dense[0] @ dense[1].T
+    ids, groups = [side["id"].to_numpy() for side in (left, right)], [side["component"].to_numpy() for side in (left, right)]
+    union = sizes[0][:, None] + sizes[1][None, :] - both.astype(np.int64)
+    linked = (100 * both.astype(np.int64) >= percent * union) & (groups[0][:, None] != groups[1][None, :])
+
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (above := parent.get(node, node)) != node:
+            parent[node] = parent.get(above, above)
+            node = above
+        return node
+
+    out = []
+    for i, j in zip(*np.nonzero(linked)):
+        x, y = root(int(groups[0][i])), root(int(groups[1][j]))
+        if x != y:
+            parent[x] = y
+            out.append((int(ids[0][i]), int(ids[1][j])))
+    return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ activities, not on the number of events, so everything after them is small."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracewright.operators.eventlog import EventLog
@@ -26,12 +26,12 @@ def activity_counts(events: DataFrame) -> DataFrame:
 
 def boundaries(steps: TraceSteps) -> DataFrame:
     """(log_id, activity, n_start, n_end): first and last activities of traces."""
-    b = steps.bounds
-    starts = b.groupBy("log_id", F.col("first_activity").alias("activity")).agg(F.count(F.lit(1)).alias("n_start"))
-    ends = b.groupBy("log_id", F.col("last_activity").alias("activity")).agg(F.count(F.lit(1)).alias("n_end"))
-    return (starts.join(ends, ["log_id", "activity"], "full")
-            .select("log_id", "activity", F.coalesce("n_start", F.lit(0)).alias("n_start"),
-                    F.coalesce("n_end", F.lit(0)).alias("n_end")))
+    def end(activity: str, start: int) -> Column:
+        return F.struct(F.col(activity).alias("activity"), F.lit(start).alias("start"))
+
+    ends = steps.bounds.select("log_id", F.explode(F.array(end("first_activity", 1), end("last_activity", 0))).alias("e"))
+    return ends.groupBy("log_id", F.col("e.activity").alias("activity")).agg(
+        F.sum("e.start").alias("n_start"), F.sum(1 - F.col("e.start")).alias("n_end"))
 
 
 def directly_follows(steps: TraceSteps) -> DataFrame:

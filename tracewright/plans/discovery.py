@@ -149,19 +149,16 @@ def _changes(cur: DataFrame, key: str, order: str, prev_name: str) -> DataFrame:
     """Added and removed places and activities between consecutive nets."""
     w = Window.partitionBy(*([key] if key else [])).orderBy(order)
     lagged = cur.select("*", F.lag(order).over(w).alias(prev_name),
-                        F.lag("inner_places").over(w).alias("_pp"), F.lag("acts").over(w).alias("_pa"),
-                        F.lag("start_activities").over(w).alias("_ps"), F.lag("end_activities").over(w).alias("_pe"))
+                        F.lag("inner_places").over(w).alias("_pp"), F.lag("acts").over(w).alias("_pa"))
     lagged = lagged.where(F.col(prev_name).isNotNull())
     out = lagged.select(
         *([key] if key else []), order, prev_name,
         F.array_sort(F.array_except("inner_places", "_pp")).alias("added_places"),
         F.array_sort(F.array_except("_pp", "inner_places")).alias("removed_places"),
         F.array_sort(F.array_except("acts", "_pa")).alias("added_activities"),
-        F.array_sort(F.array_except("_pa", "acts")).alias("removed_activities"),
-        ((F.col("start_activities") != F.col("_ps")) | (F.col("end_activities") != F.col("_pe"))).alias("_bounds"))
-    changed = (F.size("added_places") + F.size("removed_places") + F.size("added_activities")
-               + F.size("removed_activities") > 0) | F.col("_bounds")
-    return out.where(changed).drop("_bounds")
+        F.array_sort(F.array_except("_pa", "acts")).alias("removed_activities"))
+    return out.where(F.size("added_places") + F.size("removed_places") + F.size("added_activities")
+                     + F.size("removed_activities") > 0)
 
 
 def _with_activities(d: Discovery, rows: DataFrame) -> DataFrame:

@@ -143,13 +143,14 @@ def tumbling_logs(spark: SparkSession, folder: str) -> DataFrame:
         .select("log_key", "window_start", "window_end", "case_id", "n_events", "activities")
 
 
-def approx_window_cases(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+def approx_window_cases(spark: SparkSession, folder: str, precision: int = 12) -> DataFrame:
     """Events and an estimate of distinct cases per log key and hopping window.
 
-    HyperLogLog++ sketches merge map-side, so the cost per window stays
-    constant however many cases it holds.
+    HyperLogLog sketches merge map-side.  They start with a few bytes and hold
+    at most 2^precision of them, however many cases a window has; at 12 the
+    standard error is 1.6 %.
     """
     w = windowed_events(spark, folder, hopping=True)
     return w.groupBy("log_key", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("n_events"),
-        F.greatest(F.approx_count_distinct("case_id", rsd), F.lit(1)).cast("bigint").alias("approx_cases"))
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("case_id", precision)), F.lit(1)).cast("bigint").alias("approx_cases"))

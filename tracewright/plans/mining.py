@@ -7,29 +7,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracewright.operators import export
+from tracewright.operators import export, relations
+from tracewright.operators.eventlog import EventLog
 from tracewright.operators.net import SUMMARY_COLUMNS, AlphaNet
+from tracewright.operators.steps import trace_steps
 from tracewright.operators.traces import assemble_traces
 from tracewright.plans import inputs
 
 
+def log_keyed_log(spark: SparkSession, folder: str) -> EventLog:
+    return inputs.seq_log(inputs.log_events(spark, folder))
+
+
 def log_keyed_net(spark: SparkSession, folder: str) -> AlphaNet:
-    return AlphaNet(inputs.seq_log(inputs.log_events(spark, folder)))
+    return AlphaNet(log_keyed_log(spark, folder))
 
 
 def activities(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct activities of each log with event and case counts."""
-    return log_keyed_net(spark, folder).activities.select("log_id", "activity", "n_events", "n_cases")
+    return relations.activities(log_keyed_log(spark, folder))
 
 
 def boundaries(spark: SparkSession, folder: str) -> DataFrame:
     """Start and end activities of each log with trace counts."""
-    return log_keyed_net(spark, folder).boundaries
+    return relations.boundaries(trace_steps(log_keyed_log(spark, folder)))
 
 
 def directly_follows(spark: SparkSession, folder: str) -> DataFrame:
     """How often each activity immediately follows another, per log."""
-    return log_keyed_net(spark, folder).follows.select("log_id", "src", "dst", "n")
+    return relations.directly_follows(trace_steps(log_keyed_log(spark, folder)))
 
 
 def footprint(spark: SparkSession, folder: str) -> DataFrame:

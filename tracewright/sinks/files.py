@@ -2,40 +2,44 @@
 
 File names are percent-encoded from the key bytes (see
 ``functions.text.percent_encode_bytes``), so no key can reach outside the
-folder.  Each file is written under a temporary name in the same folder and
+folder.  The folder is a path or a URI of any store that Arrow can write to
+(``file:``, ``hdfs:``, ``s3:``).  Each file is written under a temporary name in the same folder and
 renamed into place, so a reader never sees a partial file; a failed write
 raises and fails the Spark task, hence the batch.
 """
 
 from __future__ import annotations
 
-import os
+import re
 import uuid
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracewright.functions.text import percent_encode_bytes
 
 
+def _store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path in it that a folder's path or URI names."""
+    return fs.FileSystem.from_uri(re.sub("^file:/+", "/", folder))
+
+
 def _writer(folder: str):
     def write(batches):
-        os.makedirs(folder, exist_ok=True)
+        store, path = _store(folder)
         for pdf in batches:
             sizes = []
             for name, data in zip(pdf["file_name"], pdf["value"]):
-                final = os.path.join(folder, name)
-                temp = os.path.join(folder, f".{uuid.uuid4().hex}.part")
+                temp = f"{path}/.{uuid.uuid4().hex}.part"
                 try:
-                    with open(temp, "wb") as fh:
-                        fh.write(bytes(data))
-                        fh.flush()
-                        os.fsync(fh.fileno())
-                    os.replace(temp, final)
+                    with store.open_output_stream(temp, compression=None) as out:
+                        out.write(bytes(data))
+                    store.move(temp, f"{path}/{name}")
                 except BaseException:
-                    if os.path.exists(temp):
-                        os.remove(temp)
+                    if store.get_file_info(temp).type == fs.FileType.File:
+                        store.delete_file(temp)
                     raise
                 sizes.append(len(data))
             yield pd.DataFrame({"file_name": pdf["file_name"], "written": pd.Series(sizes, dtype="int64")})
@@ -44,7 +48,8 @@ def _writer(folder: str):
 
 def write_files(rows: DataFrame, folder: str) -> None:
     """Write (file_name, value BINARY) rows as files in ``folder``; names must be unique."""
-    os.makedirs(folder, exist_ok=True)
+    store, path = _store(folder)
+    store.create_dir(path, recursive=True)
     (rows.select("file_name", "value").mapInPandas(_writer(folder), "file_name string, written bigint")
      .write.format("noop").mode("overwrite").save())
 

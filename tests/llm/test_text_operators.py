@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +69,34 @@ def test_near_groups_equal_all_pairs(docs):
     assert got == {i: (root[i], len(sets[i])) for i in sets}
 
 
+def test_near_groups_over_many_blocks(spark, monkeypatch):
+    # Each text shares most words with its neighbours and none with far ones; two chains share no word.
+    monkeypatch.setattr(minhash_dedup, "BLOCK_DOCUMENTS", 4)
+    rows = [(i, " ".join(f"{'ab'[i % 2]}{j}" for j in range(i, i + 60))) for i in range(120)]
+    got = minhash_dedup.near_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 2 for i in range(120)}
+
+
+def test_block_links_join_what_all_pairs_join():
+    rng = np.random.default_rng(5)
+    base = rng.choice(100_000, (4, 9_000), replace=False).astype(np.uint64)
+    sets = [np.unique(base[i % 4][rng.random(9_000) < 0.75 + 0.24 * rng.random()]) for i in range(40)]
+    rows = pd.DataFrame({"id": range(40), "component": range(40), "shingles": [s.tobytes() for s in sets]})
+    for left, right in ((rows, rows), (rows[:25], rows[25:]), (rows[:0], rows)):
+        pairs = [(a, b) for a in left["id"] for b in right["id"] if a != b
+                 and 100 * len(np.intersect1d(sets[a], sets[b])) >= 75 * len(np.union1d(sets[a], sets[b]))]
+        found = list(minhash_dedup.joining_links(left, right, 75).itertuples(index=False, name=None))
+        assert set(found) <= set(pairs) and len(found) < 40
+
+        def groups(links):
+            root = list(range(40))
+            for a, b in links:
+                root = [root[a] if r == root[b] else r for r in root]
+            return {frozenset(i for i in range(40) if root[i] == r) for r in root}
+
+        assert groups(found) == groups(pairs)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert components.components(links).select("component").distinct().count() == 1

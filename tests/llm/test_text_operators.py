@@ -177,6 +177,33 @@ def test_surrogates_keep_format_coreference_and_distinctness(spark):
     assert len(people) == 1 and len(phones) == 300 and not texts[:300].str.contains("Smith|4111 1111").any()
 
 
+@pytest.mark.parametrize("mention, kept", [
+    ("+14375550100", "+1"), ("+1437 555-0100", "+1"), ("+1 (437) 555-0100", "+1 ("), ("+4915155501000", "+49"),
+    ("+35315550100", "+353"), ("+99955501000", "+")])
+def test_phone_numbers_keep_only_their_calling_code(mention, kept):
+    # Invented numbers.  The surrogate's digits all differ from those of the mention.
+    new = "".join(str((int(d) + 1) % 10) for d in mention if d.isdigit())
+    written = pii_surrogates.render("phone", mention, new)
+    assert re.sub(r"\d", "0", written) == re.sub(r"\d", "0", mention) and os.path.commonprefix([written, mention]) == kept
+    assert all(a != b for a, b in zip(written[len(kept):], mention[len(kept):]) if b.isdigit())
+
+
+def test_addresses_end_before_a_full_stop():
+    found = pii_surrogates.entities("From 192.0.2.17. Not 1.2.3.4.5, but 192.0.2.18")
+    assert [value for *_, value in found] == ["192.0.2.17", "192.0.2.18"]
+
+
+def test_names_are_replaced_without_their_title_too(spark):
+    # Invented people.
+    text = "Smith came. Mr. John Smith met Frau Braun; John's smithy, SMITH said, is Braun's. Write to Smith@mail.example.com, Smithson."
+    out = pii_surrogates.replace_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    found = re.fullmatch(r"(\w+) came\. Mr\. (\w+) (\w+) met Frau (\w+); (\w+)'s smithy, (\w+) said, is (\w+)'s\. "
+                         r"Write to \w+@\w+\.\w+\.com, Smithson\.", out.text).groups()
+    smith, john, again, braun, untitled, upper, last = found
+    assert smith == again == upper.capitalize() != "Smith" and upper.isupper()
+    assert john == untitled != "John" and braun == last != "Braun" and out.n_replaced == 8
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows = [(1, "http://www.A.example/p?b=2&a=1", 0, 200, {"ETag": "v1", "Content-Length": "9"}, "d1"),
             (2, "https://a.example/p?a=1&b=2#x", 9000, 200, {"ETag": "v2"}, "d2"),

@@ -1,8 +1,8 @@
 """Replacing personal data by surrogates of the same type.
 
 E-mail addresses, phone, card and social security numbers, IP addresses,
-secrets and names after a title are found by patterns.  Each distinct entity
-gets one surrogate, derived from it with a secret key, so mentions in any
+secrets and names after a title are found by patterns, and a name found so is
+replaced wherever the same document mentions it.  Each distinct entity gets one surrogate, derived from it with a secret key, so mentions in any
 document stay mentions of one person or account:
 
 * digits become digits and letters letters of the same script and case, and
@@ -43,9 +43,16 @@ PATTERNS = {
     "card": r"(?<![\d.])\d(?:[ -]?\d){12,18}(?!\d)",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.])",
+    "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "person": rf"\b(?P<title>{MALE}|{FEMALE})\b\.? (?P<person>[^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?)",
 }
+#: A capitalised word, as names are.
+NAME = re.compile(r"(?<!\w)[^\W\d_a-zа-я][^\W\d_]+(?!\w)")
+#: The assigned international calling codes, none of which begins another; nothing where a number has none.
+CALLING_CODE = re.compile(
+    r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
+    r"|21[1-3689]|2[2-46]\d|25[0-8]|29[01789]|35\d|37[0-8]|38[0-35-79]|42[013]|50\d|59\d|67[02-9]|68[0-35-9]|69[0-2]"
+    r"|80[08]|85[02356]|87[08]|88[0-368]|96[0-8]|97[0-79]|99[2-68])|")
 ENTITY = re.compile("|".join(f"(?P<{kind}_>{pattern})" for kind, pattern in PATTERNS.items()))
 #: Every entity holds a sign, a digit or a title; other texts need no search.
 HINT = re.compile(rf"[@=\d]|(?:{MALE}|{FEMALE})\b|(?i:token|secret|passw|key)")
@@ -55,7 +62,7 @@ ENDINGS = {"latin": ("o", "a"), "greek": ("ος", "α"), "cyrillic": ("ий", "
 
 def entities(text: str) -> list[tuple[int, int, str, str]]:
     """``start, end, kind, value`` of each part to replace; a name's parts are entities of their own."""
-    found = []
+    found, names = [], {}
     if not HINT.search(text):
         return found
     for match in ENTITY.finditer(text):
@@ -66,10 +73,24 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
             *given, surname = text[start:end].split(" ")
             if given:
                 found.append((start, start + len(given[0]), gender, given[0]))
+                names.setdefault(given[0].lower(), gender)
             found.append((end - len(surname), end, "surname", surname))
+            names.setdefault(surname.lower(), "surname")
         else:
             found.append((start, end, kind, text[start:end]))
-    return found
+    return _with_untitled(text, found, names) if names else found
+
+
+def _with_untitled(text: str, found: list[tuple[int, int, str, str]], names: dict[str, str]) -> list[tuple[int, int, str, str]]:
+    """``found`` and, between its parts, every other mention of the names, each of the kind it was first found as."""
+    out, at = [], 0
+    for part in [*found, (len(text), len(text), "", "")]:
+        for match in NAME.finditer(text, at, part[0]):
+            if kind := names.get(match[0].lower()):
+                out.append((*match.span(), kind, match[0]))
+        out.append(part)
+        at = part[1]
+    return out[:-1]
 
 
 def canonical(kind: str, value: str) -> str:
@@ -134,7 +155,7 @@ def _check_digit(digits: str) -> str:
 def render(kind: str, mention: str, new: str) -> str:
     """A surrogate in the format of one mention."""
     if kind in ("card", "phone", "ssn"):
-        country = len(re.match(r"\+?\d*", mention)[0]) if mention[0] == "+" else 0
+        country = len(CALLING_CODE.match(mention)[0])
         digits = iter(new[max(0, country - 1):])
         return mention[:country] + re.sub(r"\d", lambda _: next(digits), mention[country:])
     if kind in ("male", "female", "surname"):

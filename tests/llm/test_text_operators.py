@@ -180,14 +180,23 @@ def test_surrogates_keep_format_coreference_and_distinctness(spark):
 @pytest.mark.parametrize("mention, kept", [
     ("+14375550100", "+1"), ("+1437 555-0100", "+1"), ("+1 (437) 555-0100", "+1 ("), ("+4915155501000", "+49"),
     ("+35315550100", "+353"), ("+99955501000", "+")])
-def test_phone_numbers_keep_only_their_calling_code(mention, kept):
-    # Invented numbers.  The surrogate's digits all differ from those of the mention.
-    new = "".join(str((int(d) + 1) % 10) for d in mention if d.isdigit())
-    written = pii_surrogates.render("phone", mention, new)
+def test_phone_numbers_keep_only_their_calling_code(monkeypatch, mention, kept):
+    # Invented numbers.  Every digit that is replaced becomes the next one.
+    monkeypatch.setattr(pii_surrogates, "_like", lambda value, _: re.sub(r"\d", lambda d: str((int(d[0]) + 1) % 10), value))
+    value = pii_surrogates.canonical("phone", mention)
+    written = pii_surrogates.render("phone", mention, pii_surrogates.surrogate(b"own key", "phone", value))
     assert re.sub(r"\d", "0", written) == re.sub(r"\d", "0", mention) and os.path.commonprefix([written, mention]) == kept
     assert all(a != b for a, b in zip(written[len(kept):], mention[len(kept):]) if b.isdigit())
 
 
+def test_written_phone_numbers_stay_distinct_and_are_nobodys(spark):
+    # Invented numbers, so short that many first surrogates clash.
+    numbers = {f"+852 1{i % 10} {i // 10:02d}" for i in range(300)}
+    rows = spark.createDataFrame(list(enumerate(sorted(numbers))), "doc_id long, text string")
+    written = [re.sub(r"\D", "", r.text) for r in pii_surrogates.replace_personal_data(rows).collect()]
+    assert len(set(written)) == len(numbers) and not set(written) & {re.sub(r"\D", "", n) for n in numbers}
+
+
 def test_addresses_end_before_a_full_stop():
     found = pii_surrogates.entities("From 192.0.2.17. Not 1.2.3.4.5, but 192.0.2.18")
     assert [value for *_, value in found] == ["192.0.2.17", "192.0.2.18"]

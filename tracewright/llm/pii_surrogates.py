@@ -8,6 +8,7 @@ document stay mentions of one person or account:
 * digits become digits and letters letters of the same script and case, and
   separators stay, so a replacement has its original's format;
 * a given name gets an ending of the gender that its title states;
+* phone numbers keep their international calling code;
 * card numbers with a valid check digit keep a valid one.
 
 Surrogates must also keep entities apart.  All distinct entities are
@@ -96,7 +97,7 @@ def _with_untitled(text: str, found: list[tuple[int, int, str, str]], names: dic
 def canonical(kind: str, value: str) -> str:
     """What mentions of one entity have in common: digits without separators, other values without case."""
     if kind in ("card", "phone", "ssn"):
-        return re.sub(r"\D", "", value)
+        return "+" * value.startswith("+") + re.sub(r"\D", "", value)
     return value if kind == "secret" else value.lower()
 
 
@@ -122,6 +123,9 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         return _spell(script(value[0]), draw, max(3, len(value)) + attempt // 4)
     if kind == "secret" and re.fullmatch(r"[0-9a-f]+", value):
         return "".join(draw.choice("0123456789abcdef") for _ in value)
+    if kind == "phone":
+        code = CALLING_CODE.match(value)[0]
+        return code + _like(value[len(code):], draw)
     new = _like(value, draw)
     if kind == "card" and _check_digit(value[:-1]) == value[-1]:
         new = new[:-1] + _check_digit(new[:-1])
@@ -155,9 +159,8 @@ def _check_digit(digits: str) -> str:
 def render(kind: str, mention: str, new: str) -> str:
     """A surrogate in the format of one mention."""
     if kind in ("card", "phone", "ssn"):
-        country = len(CALLING_CODE.match(mention)[0])
-        digits = iter(new[max(0, country - 1):])
-        return mention[:country] + re.sub(r"\d", lambda _: next(digits), mention[country:])
+        digits = iter(new.lstrip("+"))
+        return re.sub(r"\d", lambda _: next(digits), mention)
     if kind in ("male", "female", "surname"):
         return new.upper() if mention.isupper() else new.capitalize()
     return new

@@ -26,7 +26,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the ``documents`` of a folder; returns where each piece of text lies in the sequences."""
+    """All stages over the ``documents`` of a folder; returns the pieces of the training sequences with their token ids."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, folder), name.replace(" ", "_"))

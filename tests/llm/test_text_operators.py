@@ -129,6 +129,17 @@ def test_packed_pieces_restore_every_document(docs, tokenizers):
         assert own.length.sum() <= 128 and own.offset.tolist() == [0, *own.length.cumsum()[:-1]]
 
 
+def test_packed_documents_hold_their_tokens(spark, docs, tokenizers):
+    path, library = tokenizers["byte_bpe_50k"]
+    rows = packing.pack_documents(spark, docs, path).toPandas()
+    for i, text in enumerate(TEXTS):
+        ids = np.frombuffer(b"".join(rows[rows.doc_id == i].sort_values("piece").ids), "<u4").tolist()
+        assert ids == [*library.encode(text or "", add_special_tokens=False).ids, packing.SEPARATOR]
+    for _, own in rows.sort_values("offset").groupby("sequence_id"):
+        assert own.length.tolist() == [len(ids) // 4 for ids in own.ids]
+        assert own.offset.tolist() == [0, *own.length.cumsum()[:-1]] and own.length.sum() <= packing.LENGTH
+
+
 def test_repetition_counts_equal_brute_force(docs):
     for row in quality_rules.quality(docs).collect():
         text = TEXTS[row.doc_id] or ""

@@ -7,8 +7,8 @@ packed by best-two-fit: a sequence is filled greedily with the longest piece
 that fits, then its smallest piece is exchanged for two unpacked pieces that
 fill the gap it leaves more tightly.
 
-Pieces are dealt at random into groups of about ``GROUP`` rows of lengths and
-ids (never texts), and each group is packed by itself: at most one sequence
+Pieces are dealt at random into groups of about ``GROUP`` rows of lengths
+(never texts), and each group is packed by itself: at most one sequence
 per group stays poorly filled, and no task holds more than its group.
 """
 
@@ -140,15 +140,20 @@ def checksummed(pieces: DataFrame) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
-    """Where each piece of every document lies in the training sequences."""
-    return pack_documents(spark, read_table(spark, folder, "documents"), tokenizer)
+    """Where each piece of every document lies in the training sequences, with a checksum of its ids."""
+    path = tokenizer or tokenizer_file("byte_bpe_50k.json")
+    return pack(materialize(checksummed(cut_documents(read_table(spark, folder, "documents"), path)), "pieces"))
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    path = tokenizer or tokenizer_file("byte_bpe_50k.json")
-    return pack(materialize(checksummed(cut_documents(docs, path)), "pieces"))
+    """The training sequences: each piece's ids, and the sequence and offset where they lie.
+
+    Only lengths are packed, so a group never holds ids; those join their places afterwards.
+    """
+    pieces = materialize(cut_documents(docs, tokenizer or tokenizer_file("byte_bpe_50k.json")), "pieces")
+    return pack(pieces.drop("ids")).join(pieces.select("doc_id", "piece", "ids"), ["doc_id", "piece"])
 
 
 def pack_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each piece of the documents lies in the training sequences."""
+    """The documents as pieces of training sequences."""
     return pack_documents(spark, docs)

@@ -176,6 +176,16 @@ def test_classifier_learns_a_pair_of_words_on_held_out_rows(spark):
     assert len(scored) == 601 and (unseen.predicted == unseen.quality).mean() > 0.95
 
 
+def test_classifier_lets_words_and_metadata_interact(spark):
+    # The made-up label depends on whether the word suits the source, which neither tells alone.
+    rows = [(i, ["red thing", "thing"][i % 2], "ab"[i // 2 % 2], int(i % 2 == i // 2 % 2)) for i in range(600)]
+    table = spark.createDataFrame([*rows, (600, None, None, 1)], "doc_id long, text string, source string, quality int")
+    model = quality_classifier.train(table, table, metadata=["source"])
+    scored = quality_classifier.score(table, model).join(table, "doc_id").toPandas()
+    unseen = scored[scored.held_out]
+    assert len(scored) == 601 and (unseen.predicted == unseen.quality).mean() > 0.95
+
+
 def test_surrogates_keep_format_coreference_and_distinctness(spark):
     # Invented people and numbers.
     rows = [(i, f"Mr. John Smith, Frau Eva Braun, +1 (437) 555-{i:04d}, 4111 1111 1111 1111", i) for i in range(300)]

@@ -1,7 +1,7 @@
 """A factorisation machine that tells good texts from poor ones.
 
-Its inputs are hashed words and a few measures of a text's structure; every
-pair of inputs interacts through low-rank factors.  The sum over all pairs is
+Its inputs are hashed words, a few measures of a text's structure and, where
+columns of metadata are named, their hashed values; every pair of inputs interacts through low-rank factors.  The sum over all pairs is
 half of (sum of v x) squared minus the sum of (v x) squared, so scoring takes
 time linear in the number of inputs (Rendle, 2010).
 
@@ -15,14 +15,15 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from zlib import crc32
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracewright.llm.tables import map_slices, read_table, texts
+from tracewright.llm.tables import map_slices, read_table
 
 SYMBOL, UPPER, DIGIT = re.compile(r"[#*$%&|<>{}\\=_~^]"), re.compile(r"[A-ZÀ-ÖØ-Þ]"), re.compile(r"\d")
 MEASURES = 10
@@ -47,6 +48,8 @@ class Model:
     bias: float
     weights: np.ndarray
     factors: np.ndarray
+    #: The columns whose values are inputs besides the text.
+    metadata: tuple[str, ...] = ()
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
         """The probability of the label 1 for each row of :func:`inputs`."""
@@ -62,12 +65,27 @@ def _raw(x: np.ndarray, bias: float, weights: np.ndarray, factors: np.ndarray) -
     return bias + x @ weights + 0.5 * ((sums ** 2).sum(1) - (x ** 2) @ (factors ** 2).sum(1)), sums
 
 
-def inputs(text: str, buckets: int) -> np.ndarray:
-    """Measures of structure, then hashed words scaled to length 1."""
+def described(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
+    """``doc_id, text, facts``: each fact is a column's name and its value; nulls give none."""
+    # No word holds the separator, which counts as white space.
+    facts = [F.concat(F.lit(f"{name}\x1f"), F.col(name).cast("string")) for name in metadata]
+    return docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"),
+                       F.array_compact(F.array(*facts).cast("array<string>")).alias("facts"))
+
+
+def inputs(text: str, buckets: int, facts: Sequence[str] = ()) -> np.ndarray:
+    """Measures of structure, then hashed words scaled to length 1, with 1 added for each fact."""
     row = np.zeros(MEASURES + buckets, np.float32)
+    _add_text(row, text, buckets)
+    for fact in facts:
+        row[MEASURES + crc32(fact.encode()) % buckets] += 1
+    return row
+
+
+def _add_text(row: np.ndarray, text: str, buckets: int) -> None:
     words = text.split()
     if not words:
-        return row
+        return
     n, chars, counts = len(words), len(text), Counter(words)
     row[:MEASURES] = (np.log1p(n), chars / n, len(counts) / n, max(counts.values()) / n,
                       len(SYMBOL.findall(text)) / n, len(UPPER.findall(text)) / chars, len(DIGIT.findall(text)) / chars,
@@ -75,7 +93,6 @@ def inputs(text: str, buckets: int) -> np.ndarray:
     for word, times in counts.items():
         row[MEASURES + crc32(word.lower().encode()) % buckets] += times
     row[MEASURES:] /= np.linalg.norm(row[MEASURES:])
-    return row
 
 
 def fit(rows: np.ndarray, labels: np.ndarray, settings: Settings = Settings()) -> Model:
@@ -110,19 +127,22 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == HELD_OUT
 
 
-def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> Model:
-    """Fits the model on a bounded sample of ``labels`` (``doc_id, quality``)."""
+def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings(), metadata: Sequence[str] = ()) -> Model:
+    """Fits the model on a bounded sample of ``labels`` (``doc_id, quality``).
+
+    ``metadata`` names columns of ``docs`` whose values are inputs too.
+    """
     usable = labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     sample = usable.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(settings.sample)
 
     def make():
-        return lambda cols: {"row": [inputs(text, settings.buckets).tobytes() for text in cols["text"]],
+        return lambda cols: {"row": [inputs(text, settings.buckets, facts).tobytes() for text, facts in zip(cols["text"], cols["facts"])],
                              "quality": cols["quality"], "doc_id": cols["doc_id"]}
 
-    found = texts(docs).join(F.broadcast(sample), "doc_id")  # at most settings.sample rows of two numbers
+    found = described(docs, metadata).join(F.broadcast(sample), "doc_id")  # at most settings.sample rows of two numbers
     got = map_slices(found, make, "doc_id long, quality int, row binary").toPandas().sort_values(["doc_id", "quality"])
     rows = np.frombuffer(b"".join(got["row"]), np.float32).reshape(-1, MEASURES + settings.buckets)
-    return fit(rows, got["quality"].to_numpy(np.float32), settings)
+    return replace(fit(rows, got["quality"].to_numpy(np.float32), settings), metadata=tuple(metadata))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -131,9 +151,9 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     def make():
         return lambda cols: {"doc_id": cols["doc_id"], "score": model.scores(
-            np.stack([inputs(text, buckets) for text in cols["text"]])).astype(float)}
+            np.stack([inputs(text, buckets, facts) for text, facts in zip(cols["text"], cols["facts"])])).astype(float)}
 
-    scored = map_slices(texts(docs), make, "doc_id long, score double")
+    scored = map_slices(described(docs, model.metadata), make, "doc_id long, score double")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

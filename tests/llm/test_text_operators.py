@@ -218,6 +218,24 @@ def test_written_phone_numbers_stay_distinct_and_are_nobodys(spark):
     assert len(set(written)) == len(numbers) and not set(written) & {re.sub(r"\D", "", n) for n in numbers}
 
 
+def test_crowded_formats_settle_and_any_column_passes(spark):
+    # Invented mailboxes, more than there are surrogates of their length; a column has a name that the operator uses.
+    boxes = [f"{a}@mail.example.com" for a in "abcdefghijklmnopqrstuvwxyz"]
+    boxes += [f"{a}{b}@mail.example.com" for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrst"][:500]
+    rows = spark.createDataFrame([(i, f"to {box}", i) for i, box in enumerate(boxes)], "doc_id long, text string, `_attempts` int")
+    out = pii_surrogates.replace_personal_data(rows.withColumn("attempts", F.col("_attempts"))).collect()
+    written = {r.text for r in out}
+    assert len(written) == len(boxes) and not written & {f"to {box}" for box in boxes}
+    assert all(r.doc_id == r._attempts == r.attempts for r in out)
+
+
+def test_longer_surrogates_keep_their_kind():
+    for kind, value in [("card", "4111111111111111"), ("phone", "+14375550100"), ("ssn", "078051120"), ("ip", "192.0.2.1")]:
+        new = {pii_surrogates.surrogate(b"own key", kind, value, attempt) for attempt in range(64)}
+        assert len(new) == 64 and all(re.fullmatch(r"[+\d]+|[\da-f.:]+", n) for n in new)
+    assert pii_surrogates.render("ssn", "078-05-1120", "1234567890") == "123-45-67890"
+
+
 def test_addresses_end_before_a_full_stop():
     found = pii_surrogates.entities("From 192.0.2.17. Not 1.2.3.4.5, but 192.0.2.18")
     assert [value for *_, value in found] == ["192.0.2.17", "192.0.2.18"]

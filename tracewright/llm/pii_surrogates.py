@@ -14,7 +14,9 @@ document stay mentions of one person or account:
 Surrogates must also keep entities apart.  All distinct entities are
 therefore checked together: where two would share a surrogate, or one would
 get what is itself somebody's data, all but the first try the next derivation
-until none is left.  Documents need only the few entities that moved on.
+until none is left.  Every second derivation is a character longer than the
+one before, so this ends even where a format has too few values, as one-letter
+mailboxes have.  Documents need only the few entities that moved on.
 
 A null text stays null; texts without entities are returned as they are, and
 all other columns, whatever their names, pass through.
@@ -57,6 +59,8 @@ CALLING_CODE = re.compile(
 ENTITY = re.compile("|".join(f"(?P<{kind}_>{pattern})" for kind, pattern in PATTERNS.items()))
 #: Every entity holds a sign, a digit or a title; other texts need no search.
 HINT = re.compile(rf"[@=\d]|(?:{MALE}|{FEMALE})\b|(?i:token|secret|passw|key)")
+#: From this attempt on, an IP address gets one of the longer kind, below the prefix kept for examples.
+SHORT_ADDRESSES, LONG_ADDRESS = 32, "2001:db8:"
 LETTERS = {"latin": ("aeiou", "bcdfghklmnprstvz"), "greek": ("αεηιου", "βγδκλμνπρστ"), "cyrillic": ("аеиоу", "бвгдзклмнпрст")}
 ENDINGS = {"latin": ("o", "a"), "greek": ("ος", "α"), "cyrillic": ("ий", "а")}
 
@@ -107,27 +111,32 @@ def script(char: str) -> str:
 
 @lru_cache(maxsize=100_000)
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
-    """The replacement of a canonical value; another ``attempt`` gives another one."""
+    """The replacement of a canonical value; another ``attempt`` gives another one, in time a longer one."""
+    longer = attempt // 2
     seed = hashlib.blake2b(f"{kind}|{attempt}|{value}".encode(), key=key, digest_size=32).digest()
     draw = random.Random(int.from_bytes(seed, "big"))
     if kind == "email":
         local, _, domain = value.rpartition("@")
         name, dot, top = domain.rpartition(".")
-        return f"{_like(local, draw)}@{surrogate(key, 'domain', name)}{dot}{top}"
+        return f"{_like(local + '0' * longer, draw)}@{surrogate(key, 'domain', name)}{dot}{top}"
+    if kind == "ip" and attempt >= SHORT_ADDRESSES:
+        return LONG_ADDRESS + ":".join(f"{draw.randrange(1, 1 << 16):x}" for _ in range(6))
     if kind == "ip":
         return ".".join(str(draw.randrange(1, 255)) for _ in range(4))
     if kind in ("male", "female"):
         own = script(value[0])
-        return _spell(own, draw, max(3, len(value) - 1) + attempt // 4) + ENDINGS[own][kind == "female"]
+        return _spell(own, draw, max(3, len(value) - 1) + longer) + ENDINGS[own][kind == "female"]
     if kind == "surname":
-        return _spell(script(value[0]), draw, max(3, len(value)) + attempt // 4)
+        return _spell(script(value[0]), draw, max(3, len(value)) + longer)
     if kind == "secret" and re.fullmatch(r"[0-9a-f]+", value):
-        return "".join(draw.choice("0123456789abcdef") for _ in value)
+        return "".join(draw.choice("0123456789abcdef") for _ in range(len(value) + longer))
+    checked = kind == "card" and _check_digit(value[:-1]) == value[-1]
+    value += "0" * longer
     if kind == "phone":
         code = CALLING_CODE.match(value)[0]
         return code + _like(value[len(code):], draw)
     new = _like(value, draw)
-    if kind == "card" and _check_digit(value[:-1]) == value[-1]:
+    if checked:
         new = new[:-1] + _check_digit(new[:-1])
     return new
 
@@ -157,10 +166,10 @@ def _check_digit(digits: str) -> str:
 
 
 def render(kind: str, mention: str, new: str) -> str:
-    """A surrogate in the format of one mention."""
+    """A surrogate in the format of one mention; digits that a longer one has beyond it follow at the end."""
     if kind in ("card", "phone", "ssn"):
         digits = iter(new.lstrip("+"))
-        return re.sub(r"\d", lambda _: next(digits), mention)
+        return re.sub(r"\d", lambda _: next(digits), mention) + "".join(digits)
     if kind in ("male", "female", "surname"):
         return new.upper() if mention.isupper() else new.capitalize()
     return new
@@ -196,7 +205,9 @@ def settled(docs: DataFrame, key: bytes) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: bytes = KEY) -> DataFrame:
     """``docs`` with surrogates in ``text``, and ``n_replaced`` as a last column."""
     moved = materialize(settled(docs, key), "moved")
-    attempts = "_attempts"
+    attempts = "attempts"
+    while attempts in map(str.lower, docs.columns):
+        attempts += "_"
     if moved.isEmpty():
         source = docs.withColumn(attempts, F.lit(None).cast("map<string,int>"))
     else:  # only documents that mention such an entity get anything from this join
@@ -210,7 +221,7 @@ def replace_personal_data(docs: DataFrame, key: bytes = KEY) -> DataFrame:
         mentions = map_slices(texts(docs), make_mentions, "doc_id long, kind string, value string").distinct()
         own = (mentions.join(moved, ["kind", "value"]).groupBy("doc_id")
                .agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws("|", "kind", "value"), "attempt"))).alias(attempts)))
-        source = docs.join(own, "doc_id", "left").select(*docs.columns, attempts)
+        source = docs.join(own, "doc_id", "left").select(*[F.col(f"`{c}`") for c in docs.columns], attempts)
 
     def run(batches):
         for batch in batches:

@@ -29,7 +29,7 @@ def map_slices(df: DataFrame, make: Callable[[], Callable[[dict[str, list]], dic
     ``make`` runs once per task and returns that function, so models are
     loaded on the executor.  Rows are handled in slices of ``SLICE``.
     """
-    arrow = _arrow_schema(df.sparkSession, schema)
+    arrow = arrow_schema(df.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
@@ -41,7 +41,7 @@ def map_slices(df: DataFrame, make: Callable[[], Callable[[dict[str, list]], dic
     return df.mapInArrow(run, schema)
 
 
-def _arrow_schema(spark: SparkSession, schema: str) -> pa.Schema:
+def arrow_schema(spark: SparkSession, schema: str) -> pa.Schema:
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
 

@@ -16,10 +16,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracewright.operators import relations
+from tracewright.operators import relations, steps
 from tracewright.operators.alpha import MAX_PLACES, alpha_places
 from tracewright.operators.eventlog import EventLog
-from tracewright.operators.steps import LOOP2, PAIR, neighbours, trace_steps
+from tracewright.operators.steps import trace_relations
 from tracewright.session import materialize
 
 START, END, INNER = "start", "end", "inner"
@@ -44,66 +44,38 @@ class AlphaNet:
     log: EventLog
     max_places: int = MAX_PLACES
 
-    @cached_property
-    def neighbours(self) -> DataFrame:
-        """Each event with its successors, computed once and stored: every
-        relation below reads this table instead of decoding the input again."""
-        return materialize(neighbours(self.log), "neighbours")
-
-    @cached_property
-    def steps(self):
-        return trace_steps(self.log, self.neighbours)
-
     @cached_property
     def relations(self) -> DataFrame:
-        """Activities, directly-follows pairs, boundaries and length-two loops of
-        every log in one tagged table, computed by one job and checkpointed.
+        """The log's :func:`trace_relations`, computed by one job and stored.
 
         Its size depends on the number of distinct activities per log, not on
         the number of events; every later step reads only this table.
         """
-        s = self.steps
-        acts = relations.activity_counts(self.neighbours).select(
-            "log_id", F.lit("act").alias("kind"), F.col("activity").alias("a"), F.lit(None).cast("string").alias("b"),
-            F.col("n_events").cast("bigint").alias("n1"), F.col("n_cases").cast("bigint").alias("n2"))
-        steps = s.tagged.select("log_id", "kind", "a", "b", F.col("n").cast("bigint").alias("n1"),
-                                F.lit(None).cast("bigint").alias("n2"))
-        bnd = relations.boundaries(s).select(
-            "log_id", F.lit("bnd").alias("kind"), F.col("activity").alias("a"), F.lit(None).cast("string").alias("b"),
-            F.col("n_start").cast("bigint").alias("n1"), F.col("n_end").cast("bigint").alias("n2"))
-        return materialize(acts.unionByName(steps).unionByName(bnd))
+        return materialize(trace_relations(self.log), "relations")
 
     @cached_property
     def log_sizes(self) -> DataFrame:
-        """(log_id, n_traces, n_events) read from the relation table.
-
-        Events are summed over activities; every trace has exactly one start
-        activity, so the start counts sum to the number of traces.
-        """
-        r = self.relations
-        return r.groupBy("log_id").agg(
-            F.sum(F.when(F.col("kind") == "bnd", F.col("n1"))).cast("bigint").alias("n_traces"),
-            F.sum(F.when(F.col("kind") == "act", F.col("n1"))).cast("bigint").alias("n_events"))
+        """(log_id, n_traces, n_events): every trace has one first activity, every event one activity."""
+        def of(kind: str):
+            return F.sum(F.when(F.col("kind") == kind, F.col("n"))).cast("bigint")
 
-    def _rel(self, kind: str) -> DataFrame:
-        return self.relations.where(F.col("kind") == kind)
+        return self.relations.groupBy("log_id").agg(of(steps.START).alias("n_traces"), of(steps.ACTIVITY).alias("n_events"))
 
     @cached_property
     def activities(self) -> DataFrame:
-        """(log_id, activity, n_events, n_cases)."""
-        return self._rel("act").select("log_id", F.col("a").alias("activity"),
-                                       F.col("n1").alias("n_events"), F.col("n2").alias("n_cases"))
+        """(log_id, activity, n_events)."""
+        return self.relations.where(F.col("kind") == steps.ACTIVITY).select(
+            "log_id", F.col("a").alias("activity"), F.col("n").alias("n_events"))
 
     @cached_property
     def follows(self) -> DataFrame:
         """(log_id, src, dst, n)."""
-        return self._rel(PAIR).select("log_id", F.col("a").alias("src"), F.col("b").alias("dst"), F.col("n1").alias("n"))
+        return relations.directly_follows(self.relations)
 
     @cached_property
     def boundaries(self) -> DataFrame:
         """(log_id, activity, n_start, n_end)."""
-        return self._rel("bnd").select("log_id", F.col("a").alias("activity"),
-                                       F.col("n1").alias("n_start"), F.col("n2").alias("n_end"))
+        return relations.boundaries(self.relations)
 
     @cached_property
     def footprint(self) -> DataFrame:
@@ -111,11 +83,8 @@ class AlphaNet:
 
     @cached_property
     def short_loops(self) -> DataFrame:
-        one = self.follows.where(F.col("src") == F.col("dst")).select(
-            "log_id", F.lit(1).alias("loop_length"), F.col("src").alias("first"), F.col("dst").alias("second"), "n")
-        two = self._rel(LOOP2).select("log_id", F.lit(2).alias("loop_length"), F.col("a").alias("first"),
-                                     F.col("b").alias("second"), F.col("n1").alias("n"))
-        return one.unionByName(two)
+        """(log_id, loop_length, first, second, n)."""
+        return relations.short_loops(self.relations)
 
     @cached_property
     def inner_places(self) -> DataFrame:

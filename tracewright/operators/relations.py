@@ -1,42 +1,39 @@
 """Ordering relations of logs: activities, boundaries, directly-follows,
 footprint and short loops.  Their size depends on the number of distinct
-activities, not on the number of events, so everything after them is small."""
+activities, not on the number of events, so everything after them is small.
+
+Except for :func:`activities`, they take the rows of
+:func:`~tracewright.operators.steps.trace_relations`."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracewright.operators.eventlog import EventLog
-from tracewright.operators.steps import TraceSteps
+from tracewright.operators.steps import END, LOOP2, PAIR, START
 
 CAUSAL, REVERSE, PARALLEL, UNRELATED = "->", "<-", "||", "#"
 
 
 def activities(log: EventLog) -> DataFrame:
     """(log_id, activity, n_events, n_cases): the event classes of each log."""
-    return activity_counts(log.with_multiplicity())
-
-
-def activity_counts(events: DataFrame) -> DataFrame:
-    """Activities of events carrying ``log_id, case_id, activity`` and a multiplicity ``m``."""
-    return events.groupBy("log_id", "activity").agg(
+    return log.with_multiplicity().groupBy("log_id", "activity").agg(
         F.sum("m").alias("n_events"), F.countDistinct("case_id").alias("n_cases"))
 
 
-def boundaries(steps: TraceSteps) -> DataFrame:
+def boundaries(relations: DataFrame) -> DataFrame:
     """(log_id, activity, n_start, n_end): first and last activities of traces."""
-    def end(activity: str, start: int) -> Column:
-        return F.struct(F.col(activity).alias("activity"), F.lit(start).alias("start"))
+    def of(kind: str):
+        return F.sum(F.when(F.col("kind") == kind, F.col("n")).otherwise(0)).cast("long")
 
-    ends = steps.bounds.select("log_id", F.explode(F.array(end("first_activity", 1), end("last_activity", 0))).alias("e"))
-    return ends.groupBy("log_id", F.col("e.activity").alias("activity")).agg(
-        F.sum("e.start").alias("n_start"), F.sum(1 - F.col("e.start")).alias("n_end"))
+    return (relations.where(F.col("kind").isin(START, END)).groupBy("log_id", F.col("a").alias("activity"))
+            .agg(of(START).alias("n_start"), of(END).alias("n_end")))
 
 
-def directly_follows(steps: TraceSteps) -> DataFrame:
+def directly_follows(relations: DataFrame) -> DataFrame:
     """(log_id, src, dst, n): how often dst comes right after src."""
-    return steps.pairs
+    return relations.where(F.col("kind") == PAIR).select("log_id", F.col("a").alias("src"), F.col("b").alias("dst"), "n")
 
 
 def footprint(acts: DataFrame, follows: DataFrame) -> DataFrame:
@@ -53,10 +50,8 @@ def footprint(acts: DataFrame, follows: DataFrame) -> DataFrame:
     return j.select("log_id", "a", "b", rel.alias("relation"))
 
 
-def short_loops(steps: TraceSteps) -> DataFrame:
+def short_loops(relations: DataFrame) -> DataFrame:
     """(log_id, loop_length, first, second, n): loops of length one and two."""
-    one = steps.pairs.where(F.col("src") == F.col("dst")).select(
-        "log_id", F.lit(1).alias("loop_length"), F.col("src").alias("first"),
-        F.col("dst").alias("second"), "n")
-    two = steps.loops2.select("log_id", F.lit(2).alias("loop_length"), "first", "second", "n")
-    return one.unionByName(two)
+    one = (F.col("kind") == PAIR) & (F.col("a") == F.col("b"))
+    return relations.where(one | (F.col("kind") == LOOP2)).select(
+        "log_id", F.when(one, 1).otherwise(2).alias("loop_length"), F.col("a").alias("first"), F.col("b").alias("second"), "n")

@@ -1,127 +1,88 @@
-"""Consecutive-event relations of traces, computed without whole traces.
-
-Directly-follows pairs, length-two loop windows and the first and last
-activity of each trace only look at neighbouring events.  Each trace is cut
-into buckets along its order; neighbours are found inside a bucket with
-``lead`` and across bucket edges from a small per-bucket summary.  No task
+"""Relations between the events of traces, counted without whole traces.
+
+Directly-follows pairs, length-two loops and the first and last activity of
+each trace only look at neighbouring events.  Each trace is cut into buckets
+along its order.  One window finds the neighbours inside a bucket, and its rows
+are counted at once, so nothing of the events' number is ever stored.  The first
+and last event of each bucket pass through uncounted; a second window over
+them, two rows per case and bucket, finds what crosses bucket edges.  No task
 ever holds more than one bucket of one trace, so a single huge case spreads
 over as many tasks as it has buckets.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracewright.operators.eventlog import EventLog
 
+#: Kinds of relation: an activity's events, a then b, a loop of length two, first and last activities of traces.
+ACTIVITY, PAIR, LOOP2, START, END = "act", "df", "l2", "start", "end"
+_EDGE = "edge"
 
-PAIR, LOOP2 = "df", "l2"
-
-
-@dataclass
-class TraceSteps:
-    """``tagged``: (log_id, kind, a, b, n), directly-follows pairs (kind
-    ``df``) and length-two loops (kind ``l2``) from one aggregation;
-    ``bounds``: (log_id, case_id, first_activity, last_activity)."""
 
-    tagged: DataFrame
-    bounds: DataFrame
+def _item(kind: str, a: Column, b: Column | None = None, n: Column | None = None, side: int | None = None) -> Column:
+    none = F.lit(None)
+    return F.struct(F.lit(kind).alias("kind"), a.alias("a"), (none.cast("string") if b is None else b).alias("b"),
+                    (F.lit(1) if n is None else n).cast("long").alias("n"), F.lit(side).cast("int").alias("side"))
 
-    @property
-    def pairs(self) -> DataFrame:
-        """(log_id, src, dst, n)."""
-        return self.tagged.where(F.col("kind") == PAIR).select(
-            "log_id", F.col("a").alias("src"), F.col("b").alias("dst"), "n")
 
-    @property
-    def loops2(self) -> DataFrame:
-        """(log_id, first, second, n)."""
-        return self.tagged.where(F.col("kind") == LOOP2).select(
-            "log_id", F.col("a").alias("first"), F.col("b").alias("second"), "n")
+def _loop(x: Column, y: Column, z: Column, known: Column | None = None) -> Column:
+    """The loop of a stretch ``x y x`` with x != y, else an item without activities."""
+    hit = (x == z) & (x != y) if known is None else (x == z) & (x != y) & known
+    return _item(LOOP2, F.when(hit, F.least(x, y)), F.when(hit, F.greatest(x, y)))
 
 
-def _loop_key(x, y, z):
-    """(first, second) of an ``x y x`` window with x != y, else nulls."""
-    hit = (x == z) & (x != y)
-    return F.when(hit, F.least(x, y)), F.when(hit, F.greatest(x, y))
+def trace_relations(log: EventLog, kinds: tuple[str, ...] = (ACTIVITY, PAIR, LOOP2, START, END)) -> DataFrame:
+    """(log_id, kind, a, b, n): how often each relation of the given ``kinds`` occurs in the traces of a log.
 
-
-def neighbours(log: EventLog) -> DataFrame:
-    """Every event with its rank in its bucket and the next two activities.
-
-    This one window is what all step relations are read from; a caller
-    mining many relations should store it once (see ``AlphaNet``) so the
-    events are decoded and sorted once.
+    ``b`` is null for activities and for first and last ones.  A loop of length
+    two has its activities in order of their names.
     """
-    events = log.with_multiplicity().withColumn("_b", log.bucket_col())
-    w = Window.partitionBy("log_id", "case_id", "_b").orderBy(*[F.col(c) for c in log.order])
-    return events.select(
-        "log_id", "case_id", "_b", "activity", "m",
-        F.row_number().over(w).alias("_rn"),
-        F.lead("activity", 1).over(w).alias("_n1"),
-        F.lead("activity", 2).over(w).alias("_n2"),
-        F.lead("m", 1).over(w).alias("_m1"),
-    )
-
-
-def trace_steps(log: EventLog, ranked: DataFrame | None = None) -> TraceSteps:
-    """Step relations of ``log``, from its :func:`neighbours` (computed here unless given)."""
-    ranked = neighbours(log) if ranked is None else ranked
-
-    # Inside a bucket, in one pass: each row with its successor, m - 1
-    # self-pairs for a row standing for m identical events, and the
-    # length-two loop starting at the row (only if its successor is single).
-    def item(kind, a, b, n):
-        return F.struct(F.lit(kind).alias("kind"), a.alias("a"), b.alias("b"), n.cast("long").alias("n"))
-
-    f, s = _loop_key(F.col("activity"), F.col("_n1"), F.col("_n2"))
-    one = F.lit(1)
-    inner = ranked.select("log_id", F.explode(F.array(
-        item(PAIR, F.col("activity"), F.col("_n1"), one),
-        item(PAIR, F.col("activity"), F.col("activity"), F.col("m") - 1),
-        item(LOOP2, F.when(F.col("_m1") == 1, f), s, one),
-    )).alias("t")).select("log_id", "t.*").where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("n") > 0))
-
-    # One summary row per bucket: its first two and last two events
-    # (expanded by multiplicity) and its event count.
-    summary = ranked.groupBy("log_id", "case_id", "_b").agg(
-        F.max(F.when(F.col("_rn") == 1, F.col("activity"))).alias("f1"),
-        F.max(F.when(F.col("_rn") == 1, F.col("m"))).alias("fm"),
-        F.max(F.when(F.col("_rn") == 2, F.col("activity"))).alias("f2"),
-        F.max(F.when(F.col("_n1").isNull(), F.col("activity"))).alias("l1"),
-        F.max(F.when(F.col("_n1").isNull(), F.col("m"))).alias("lm"),
-        F.max(F.when(F.col("_n1").isNotNull() & F.col("_n2").isNull(), F.col("activity"))).alias("l2"),
-        F.sum("m").alias("cnt"),
-    ).select(
-        "log_id", "case_id", "_b", "f1", "l1", "cnt",
-        F.when(F.col("fm") >= 2, F.col("f1")).otherwise(F.col("f2")).alias("ef2"),
-        F.when(F.col("lm") >= 2, F.col("l1")).otherwise(F.col("l2")).alias("el2"),
-    )
-    ws = Window.partitionBy("log_id", "case_id").orderBy("_b")
-    edges = summary.select(
-        "log_id", "l1", "el2",
-        F.lead("f1", 1).over(ws).alias("nf1"),
-        F.lead("ef2", 1).over(ws).alias("nef2"),
-        F.lead("cnt", 1).over(ws).alias("ncnt"),
-        F.lead("f1", 2).over(ws).alias("nnf1"),
-    ).where(F.col("nf1").isNotNull())
-
-    # Across each bucket edge: the pair (last, next first) and the
-    # length-two loops whose three events straddle the edge.
-    windows = [
-        (F.col("el2"), F.col("l1"), F.col("nf1")),
-        (F.col("l1"), F.col("nf1"), F.when(F.col("ncnt") >= 2, F.col("nef2"))),
-        (F.col("l1"), F.col("nf1"), F.when(F.col("ncnt") == 1, F.col("nnf1"))),
-    ]
-    cross = edges.select("log_id", F.explode(F.array(
-        item(PAIR, F.col("l1"), F.col("nf1"), one),
-        *[item(LOOP2, *_loop_key(x, y, z), one) for x, y, z in windows],
-    )).alias("t")).select("log_id", "t.*").where(F.col("a").isNotNull())
-
-    tagged = inner.unionByName(cross).groupBy("log_id", "kind", "a", "b").agg(F.sum("n").alias("n"))
-    bounds = summary.groupBy("log_id", "case_id").agg(
-        F.min_by("f1", "_b").alias("first_activity"), F.max_by("l1", "_b").alias("last_activity"))
-    return TraceSteps(tagged, bounds)
+    copies = "m" in log.events.columns  # rows may stand for several identical events
+    bucket = Window.partitionBy("log_id", "case_id", "_b").orderBy(*log.order)
+    m = F.col("m") if copies else F.lit(1)
+    here, before, after = F.col("activity"), F.col("_before"), F.col("_after")
+    near = log.events.withColumn("_b", log.bucket_col()).select(
+        "log_id", "case_id", "_b", "activity", m.alias("m"), F.lag("activity").over(bucket).alias("_before"),
+        F.lead("activity").over(bucket).alias("_after"), F.lead("activity", 2).over(bucket).alias("_then"),
+        *([F.lead("m").over(bucket).alias("_after_m")] if copies else []))
+
+    repeated = F.col("m") > 1
+    items = {
+        ACTIVITY: [_item(ACTIVITY, here, n=F.col("m"))],
+        PAIR: [_item(PAIR, F.when(after.isNotNull(), here), after),
+               *([_item(PAIR, F.when(repeated, here), here, F.col("m") - 1)] if copies else [])],
+        LOOP2: [_loop(here, after, F.col("_then"), F.col("_after_m") == 1 if copies else None)],
+    }
+    if set(kinds) - {ACTIVITY}:  # an edge event with its neighbour inside the bucket
+        items[_EDGE] = [_item(_EDGE, F.when(before.isNull(), here), F.when(repeated, here).otherwise(after), side=0),
+                        _item(_EDGE, F.when(after.isNull(), here), F.when(repeated, here).otherwise(before), side=1)]
+    found = near.select("log_id", "case_id", "_b", F.explode(F.array(
+        *[item for kind, some in items.items() if kind in (*kinds, _EDGE) for item in some])).alias("i")).where("i.a is not null")
+    edge = F.col("i.kind") == _EDGE
+    counted = found.groupBy("log_id", "i.kind", "i.a", "i.b", "i.side", F.when(edge, F.col("case_id")).alias("case_id"),
+                            F.when(edge, F.col("_b")).alias("_b")).agg(F.sum("i.n").alias("n"))
+    if _EDGE not in items:
+        return counted.select("log_id", "kind", "a", "b", "n")
+
+    # Each bucket has its first event (side 0), then its last one (side 1); other rows stand alone.
+    edge, first = F.col("kind") == _EDGE, F.col("side") == 0
+    case = Window.partitionBy("log_id", "kind", "case_id", F.when(~edge, F.col("a"))).orderBy("_b", "side")
+    ordered = counted.select("*", F.lag("side").over(case).alias("_previous"), *[
+        F.lead(c, k).over(case).alias(f"_{c}{k}") for c, k in (("a", 1), ("b", 1), ("a", 3))])
+    a, b, next_a, next_b = (F.col(c) for c in ("a", "b", "_a1", "_b1"))
+    last = F.when(edge & ~first, a)  # the last event of a bucket; next_a is the first of the next bucket
+    crossing = {
+        PAIR: [_item(PAIR, F.when(next_a.isNotNull(), last), next_a)],
+        LOOP2: [_loop(b, last, next_a), _loop(last, next_a, next_b),
+                _loop(last, next_a, F.col("_a3"), next_b.isNull())],  # the next bucket has a single event
+        START: [_item(START, F.when(edge & first & F.col("_previous").isNull(), a))],
+        END: [_item(END, F.when(next_a.isNull(), last))],
+    }
+    whole = F.struct(F.when(edge, F.lit(None)).otherwise(F.col("kind")).alias("kind"), F.when(~edge, a).alias("a"), "b", "n",
+                     F.lit(None).cast("int").alias("side"))
+    return (ordered.select("log_id", F.explode(F.array(whole, *[item for kind, some in crossing.items() if kind in kinds
+                                                                for item in some])).alias("i")).where("i.a is not null")
+            .groupBy("log_id", "i.kind", "i.a", "i.b").agg(F.sum("i.n").alias("n")))

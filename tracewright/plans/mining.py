@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tracewright.operators import export, relations
 from tracewright.operators.eventlog import EventLog
 from tracewright.operators.net import SUMMARY_COLUMNS, AlphaNet
-from tracewright.operators.steps import trace_steps
+from tracewright.operators.steps import END, LOOP2, PAIR, START, trace_relations
 from tracewright.operators.traces import assemble_traces
 from tracewright.plans import inputs
 
@@ -30,12 +30,12 @@ def activities(spark: SparkSession, folder: str) -> DataFrame:
 
 def boundaries(spark: SparkSession, folder: str) -> DataFrame:
     """Start and end activities of each log with trace counts."""
-    return relations.boundaries(trace_steps(log_keyed_log(spark, folder)))
+    return relations.boundaries(trace_relations(log_keyed_log(spark, folder), (START, END)))
 
 
 def directly_follows(spark: SparkSession, folder: str) -> DataFrame:
     """How often each activity immediately follows another, per log."""
-    return relations.directly_follows(trace_steps(log_keyed_log(spark, folder)))
+    return relations.directly_follows(trace_relations(log_keyed_log(spark, folder), (PAIR,)))
 
 
 def footprint(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +74,7 @@ def alpha_miner(spark: SparkSession, folder: str, tables_path: str | None = None
 
 def short_loops(spark: SparkSession, folder: str) -> DataFrame:
     """Loops of length one and two, which the Alpha net cannot represent."""
-    return log_keyed_net(spark, folder).short_loops
+    return relations.short_loops(trace_relations(log_keyed_log(spark, folder), (PAIR, LOOP2)))
 
 
 def pnml_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +127,7 @@ def variant_file_nets(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_daily_follows(spark: SparkSession, folder: str) -> DataFrame:
     """Directly-follows counts of the day-and-cohort logs of the shared events."""
-    return AlphaNet(inputs.cohort_log(spark, folder)).follows.select("log_id", "src", "dst", "n")
+    return relations.directly_follows(trace_relations(inputs.cohort_log(spark, folder), (PAIR,))).select("log_id", "src", "dst", "n")
 
 
 def cohort_daily_places(spark: SparkSession, folder: str) -> DataFrame:

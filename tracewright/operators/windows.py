@@ -30,6 +30,17 @@ def window_of_key(name: Column) -> dict[str, Column]:
             "window_end": F.timestamp_millis(part(3).cast("long"))}
 
 
+def run_key(partition: Column, run_no: Column, day: Column) -> Column:
+    """``partition/run/day``: the name of a day run's log."""
+    return F.concat_ws("/", partition.cast("string"), run_no.cast("string"), day)
+
+
+def run_of_key(name: Column) -> dict[str, Column]:
+    """The inverse of :func:`run_key`: partition, run_no and log_day of a log name."""
+    parts = F.split(name, "/")
+    return {"partition": F.get(parts, 0).cast("int"), "run_no": F.get(parts, 1).cast("bigint"), "log_day": F.get(parts, 2)}
+
+
 def by_day(events: DataFrame, tz: str = "UTC", ts: str = "ts", name: str = "log_id") -> DataFrame:
     """Tag each event with the calendar day of its payload time in ``tz``."""
     return events.withColumn(name, utc_day(F.col(ts), tz))

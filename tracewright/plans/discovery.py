@@ -110,8 +110,8 @@ def daily_discovery_log_keyed(spark: SparkSession, folder: str) -> DataFrame:
 def day_run_discovery(spark: SparkSession, folder: str) -> DataFrame:
     """One net per day run (a late record closes the open day), keyed by the bare date."""
     tagged = logs.tagged_runs(inputs.case_events(spark, folder), idle=False)
-    ev = tagged.withColumn("log_id", F.concat_ws("/", F.col("partition").cast("string"), F.col("run_no").cast("string")))
-    rows = Discovery(ev, attrs=("partition", "run_no", "log_day")).rows()
+    ev = tagged.withColumn("log_id", windows.run_key(F.col("partition"), F.col("run_no"), F.col("log_day")))
+    rows = Discovery(ev, attrs=("partition", "run_no", "log_day"), attrs_of=windows.run_of_key).rows()
     return rows.select("partition", "run_no", F.col("log_day").alias("key"), *NET_COLUMNS, "pnml")
 
 

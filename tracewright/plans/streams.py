@@ -16,7 +16,7 @@ from tracewright.plans import inputs
 from tracewright.plans.discovery import NET_COLUMNS
 from tracewright.session import run_dir
 from tracewright.sources.topics import stream_table
-from tracewright.streaming import jobs
+from tracewright.streaming import day_runs, jobs
 from tracewright.streaming.common import (RunStats, ensure_folder, latest_per_key, mark_end, run_available, run_until_idle,
                                           with_end_marker, write_stats)
 
@@ -100,22 +100,33 @@ def daily_discovery_stream(spark: SparkSession, folder: str, base: str | None =
     return spark.read.parquet(f"{base}/nets").select("key", *NET_COLUMNS, "pnml")
 
 
-def _run_rows(staged: DataFrame) -> DataFrame:
-    ev = staged.where(F.col("kind") == "event")
-    return ev.groupBy("partition", "run_no").agg(
+def _run_rows(events: DataFrame) -> DataFrame:
+    return events.groupBy("partition", "run_no").agg(
         F.first("log_day").alias("log_day"), F.count(F.lit(1)).alias("n_events"),
         F.countDistinct("case_id").alias("n_cases"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
 
 
+def _mined_day_runs(spark: SparkSession, folder: str, base: str, max_files: int | None) -> None:
+    run_available(day_runs.day_run_query(_source(spark, folder, inputs.CASE_RECORDS, max_files), base, f"{base}/checkpoint", ONCE))
+    day_runs.end_day_runs(spark, base)
+
+
 def day_runs_stream(spark: SparkSession, folder: str, base: str | None = None,
                     max_files: int | None = None) -> DataFrame:
     """Day runs tagged as the case-keyed stream arrives; final rows per (partition, run_no)."""
     base = base or run_dir(spark, "day_runs_stream")
-    run_available(jobs.day_runs_query(_source(spark, folder, inputs.CASE_RECORDS, max_files), base,
-                                      f"{base}/checkpoint", ONCE))
+    _mined_day_runs(spark, folder, base, max_files)
     return _run_rows(spark.read.parquet(f"{base}/events"))
 
 
+def day_run_discovery_stream(spark: SparkSession, folder: str, base: str | None = None,
+                             max_files: int | None = None) -> DataFrame:
+    """One net per day run of the case-keyed stream, published when the run closes or the input ends."""
+    base = base or run_dir(spark, "day_run_discovery_stream")
+    _mined_day_runs(spark, folder, base, max_files)
+    return day_runs.run_nets(spark, base)
+
+
 def idle_flush_stream(spark: SparkSession, folder: str, base: str | None = None,
                       max_files: int | None = None) -> DataFrame:
     """Daily logs of the case-keyed stream, released at a day change or after ten idle seconds.
@@ -125,9 +136,9 @@ def idle_flush_stream(spark: SparkSession, folder: str, base: str | None = None,
     continuation carry the same day under consecutive run numbers.
     """
     base = base or run_dir(spark, "idle_flush_stream")
-    run_until_idle(jobs.day_runs_query(_source(spark, folder, inputs.CASE_RECORDS, max_files), base,
-                                       f"{base}/checkpoint", EVERY_SECOND, idle=True), jobs.IDLE_SECONDS + 2)
-    return _run_rows(spark.read.parquet(f"{base}/events"))
+    run_until_idle(jobs.idle_release_query(_source(spark, folder, inputs.CASE_RECORDS, max_files), base,
+                                           f"{base}/checkpoint", EVERY_SECOND), jobs.IDLE_SECONDS + 2)
+    return _run_rows(spark.read.parquet(f"{base}/events").where(F.col("kind") == "event"))
 
 
 def trace_upsert(spark: SparkSession, folder: str, base: str | None = None,

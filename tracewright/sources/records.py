@@ -26,8 +26,8 @@ CASE_EVENT_COLUMNS = ["case_id", "activity", "ts", "seq", "partition"]
 REJECT_COLUMNS = ["topic", "partition", "offset", "reason", "key", "value"]
 
 
-def _parsed(records: DataFrame, wire_format: str) -> DataFrame:
-    """Split every record and tag it with the first failing rule (or null)."""
+def split_records(records: DataFrame, wire_format: str) -> DataFrame:
+    """Split every record and tag it with the first failing rule (``reason``, null for valid ones)."""
     fields = 3 if wire_format == LOG_KEYED else 2
     parts = F.split(as_text("value"), ",", fields)
     time_text = F.get(parts, fields - 2)
@@ -57,7 +57,7 @@ def decode_records(records: DataFrame, wire_format: str = LOG_KEYED, dedupe: boo
     """
     if dedupe:
         records = dedupe_records(records)
-    p = _parsed(records, wire_format).where(F.col("reason").isNull())
+    p = split_records(records, wire_format).where(F.col("reason").isNull())
     cols = []
     if wire_format == LOG_KEYED:
         cols += [F.col("_key").alias("log_id"), F.col("_case").alias("case_id")]
@@ -73,9 +73,13 @@ def rejected(records: DataFrame, wire_format: str = LOG_KEYED, dedupe: bool = Tr
     """Records that decoding refuses, with the first reason that applies."""
     if dedupe:
         records = dedupe_records(records)
-    return (_parsed(records, wire_format).where(F.col("reason").isNotNull())
-            .select("topic", "partition", "offset", "reason",
-                    F.col("_key").alias("key"), F.col("_value").alias("value")))
+    return reject_rows(split_records(records, wire_format))
+
+
+def reject_rows(parsed: DataFrame) -> DataFrame:
+    """The rejects among split records: record id, reason, key and value."""
+    return parsed.where(F.col("reason").isNotNull()).select(
+        "topic", "partition", "offset", "reason", F.col("_key").alias("key"), F.col("_value").alias("value"))
 
 
 def encode_case_keyed(events: DataFrame) -> DataFrame:

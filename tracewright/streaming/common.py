@@ -8,38 +8,51 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracewright.sources.topics import RECORD_SCHEMA
+from tracewright.sinks.tables import exists, write_once
+from tracewright.sinks.topics import NETS_TOPIC, TopicSink
+from tracewright.sources.topics import RECORD_ID, RECORD_SCHEMA, dedupe_records
 
 END_TOPIC = "__end_of_input__"
 # Event time carried by the end-of-input marker: far enough ahead to close every window.
 END_TIME = dt.datetime(9000, 1, 1)
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+#: Offsets that share a folder of the stored record ids.
+ID_SPAN = 1 << 20
 
 
 def write_batch_once(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows to ``path/batch_id=<id>`` exactly once.
+    """Write one micro-batch's rows to ``path/batch_id=<id>``, also if the micro-batch is repeated."""
+    write_once(df, f"{path}/batch_id={batch_id}", partition_by)
+
+
+def new_records(records: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Each record of a micro-batch once, without copies of records that earlier ones held.
 
-    A micro-batch replayed after a failure or restart finds its committed
-    folder and writes nothing; a folder left without a commit marker by a
-    failed attempt of this writer is replaced.
+    The ids of earlier records are read from ``path``, where
+    :func:`store_ids` puts them, and only in the ranges of offsets that the
+    micro-batch touches.
     """
-    target = f"{path}/batch_id={batch_id}"
-    if _fs_exists(df.sparkSession, f"{target}/_SUCCESS"):
-        return
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(target)
+    spark, fresh = records.sparkSession, dedupe_records(records)
+    if not exists(spark, path):
+        return fresh
+    low, high = fresh.agg(F.min("offset"), F.max("offset")).first()
+    if low is None:
+        return fresh
+    earlier = spark.read.parquet(path).where(
+        (F.col("batch_id") < batch_id) & F.col("id_range").between(low // ID_SPAN, high // ID_SPAN))
+    return fresh.join(earlier.select(*RECORD_ID), RECORD_ID, "left_anti")
+
+
+def store_ids(records: DataFrame, path: str, batch_id: int) -> None:
+    """Remember the ids of a micro-batch's records, see :func:`new_records`."""
+    ids = records.select(*RECORD_ID, F.floor(F.col("offset") / ID_SPAN).alias("id_range"))
+    write_batch_once(ids, path, batch_id, ["id_range"])
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All committed batch outputs below ``path`` (with ``batch_id``), or no rows."""
-    if not _fs_exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], f"{schema}, batch_id int")
     return spark.read.parquet(path)
 
@@ -50,6 +63,33 @@ def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
 
 
+def start_query(stream_writer, checkpoint: str, trigger: dict):
+    """A function that starts a query from its checkpoint."""
+    def start():
+        return stream_writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return start
+
+
+def unpublished(events: DataFrame, nets: str, keys: list[str]) -> DataFrame:
+    """The events of those logs, named by ``keys``, that have no stored net of their present number of events."""
+    if not exists(events.sparkSession, nets):
+        return events
+    done = events.sparkSession.read.parquet(nets).select(*keys, "n_events")
+    due = events.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_events")).join(done, [*keys, "n_events"], "left_anti")
+    return events.join(due.select(*keys), keys, "left_semi")
+
+
+def publish_nets(rows: DataFrame, out: str, step: int, key: str, sink: TopicSink) -> None:
+    """Store the net rows of one step below ``out/nets``, then publish their PNML from there under column ``key``.
+
+    What is published is what was stored first, so a step that is repeated after a
+    failure publishes the same nets.
+    """
+    write_batch_once(rows, f"{out}/nets", step)
+    stored = rows.sparkSession.read.parquet(f"{out}/nets/batch_id={step}")
+    sink.publish(stored.select(F.col(key).alias("key"), F.col("pnml").alias("value")), NETS_TOPIC, step)
+
+
 def with_end_marker(spark: SparkSession, records: DataFrame, marker_path: str) -> DataFrame:
     """The record stream plus a second file stream for an end-of-input marker.
 

@@ -51,6 +51,27 @@ def running_count(df: DataFrame, group: list[str], order: str, flag: Column, nam
             .withColumn(name, F.col("_before") + F.col("_cum")).drop("_f", "_cum", "_before"))
 
 
+def running(df: DataFrame, group: list[str], order: list[str], kind: str, **values: Column) -> DataFrame:
+    """Add the running ``sum`` or ``min`` of each of ``values`` up to and including each row of its group.
+
+    ``df`` must carry the bucket column ``_b``, which must not fall along ``order``.
+    """
+    combine = {"sum": F.sum, "min": F.min}[kind]
+    so_far = Window.partitionBy(*group, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    whole = df.groupBy(*group, "_b").agg(*[combine(v).alias(name) for name, v in values.items()])
+    carried = whole.select(*[F.col(c).alias(f"_of_{c}") for c in (*group, "_b")],
+                           *[combine(name).over(earlier).alias(f"_before_{name}") for name in values])
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in (*group, "_b")]
+    inside = df.select("*", *[combine(v).over(so_far).alias(name) for name, v in values.items()])
+
+    def joined(name: str) -> Column:
+        before, here = F.col(f"_before_{name}"), F.col(name)
+        return F.least(before, here) if kind == "min" else F.coalesce(before, F.lit(0)) + F.coalesce(here, F.lit(0))
+
+    return inside.join(carried, same).select(*df.columns, *[joined(name).alias(name) for name in values])
+
+
 def running_max_before(df: DataFrame, group: list[str], order: str, col: str, name: str,
                        span: int = BUCKET_SPAN) -> DataFrame:
     """Add ``name`` = greatest ``col`` over all earlier rows of the group (null for the first)."""

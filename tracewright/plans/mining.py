@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracewright.operators import export, relations
+from tracewright.operators import export, relations, tokens
 from tracewright.operators.eventlog import EventLog
 from tracewright.operators.net import SUMMARY_COLUMNS, AlphaNet
 from tracewright.operators.steps import END, LOOP2, PAIR, START, trace_relations
@@ -111,6 +111,21 @@ def process_overview(spark: SparkSession, folder: str) -> DataFrame:
                     "first_ts", "last_ts")
 
 
+def _timed_log(spark: SparkSession, folder: str) -> EventLog:
+    return EventLog(inputs.log_events(spark, folder).select("log_id", "case_id", "activity", "seq", "ts"))
+
+
+def net_fitness(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each log's cases replay on the net mined from it."""
+    log = log_keyed_log(spark, folder)
+    return tokens.fitness(log, AlphaNet(log))
+
+
+def net_waiting_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long tokens wait in each inner place of each log's net."""
+    return tokens.waiting_times(_timed_log(spark, folder), log_keyed_net(spark, folder))
+
+
 def variant_file_nets(spark: SparkSession, folder: str) -> DataFrame:
     """The net of each variant file, mined from its variant lines directly.
 
@@ -120,7 +135,6 @@ def variant_file_nets(spark: SparkSession, folder: str) -> DataFrame:
     v = inputs.variants(spark, folder).where(F.col("n_cases") >= 1)
     ev = v.select("log_id", F.col("line_no").cast("string").alias("case_id"),
                   F.posexplode("activities").alias("seq", "activity"))
-    from tracewright.operators.eventlog import EventLog
     net = AlphaNet(EventLog(ev.select("log_id", "case_id", "activity", "seq"), ("seq",)))
     return net.summary.select("log_id", *SUMMARY_COLUMNS)
 

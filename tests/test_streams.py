@@ -5,6 +5,7 @@ one file per micro-batch, so cases and windows span batches; where noted,
 the stream is stopped and restarted from its checkpoint halfway.
 """
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -13,10 +14,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tracewright.plans import discovery, logs, mining
-from tracewright.sources.topics import RECORD_ID, read_table, stream_folder
+from tracewright.sinks.topics import NETS_TOPIC
+from tracewright.sources.topics import RECORD_ID, RECORD_SCHEMA, read_table, stream_folder, stream_table
 from tracewright.streaming import jobs
-from tracewright.streaming.common import ensure_folder, mark_end, run_available, with_end_marker
+from tracewright.streaming.common import latest_per_key, run_available
+from tracewright.streaming.windows import WindowNets, arrival_windows
 
+START = dt.datetime(2026, 3, 2)
 ONCE = {"availableNow": True}
 
 
@@ -63,31 +67,39 @@ def test_traces_and_net_tables_survive_a_restart(spark, data_dir, scratch):
 
 
 @pytest.mark.data
-def test_late_report_names_what_the_tumbling_stream_loses(spark, data_dir, scratch):
-    folder = f"{data_dir}/odd"
+def test_ended_stream_goes_on_and_loses_only_what_it_reports(spark, data_dir, scratch):
+    folder, out = f"{data_dir}/sf0.001", f"{scratch}/out"
     recs, paths = _split(spark, folder, scratch, 4, seed=11)
-    _deliver(paths, scratch, range(4))
-    delay = "5 seconds"  # short, so that the shuffled delivery leaves rows behind the watermark
-
-    late = f"{scratch}/late"
-    run_available(jobs.late_drop_query(stream_folder(spark, f"{scratch}/src", max_files_per_trigger=1), late,
-                                       f"{late}/checkpoint", ONCE, delay=delay))
-    dropped = spark.read.parquet(f"{late}/dropped")
-    assert dropped.count() > 0
-
-    tb = f"{scratch}/tumbling"
-    ensure_folder(spark, f"{tb}/end")
-    src = with_end_marker(spark, stream_folder(spark, f"{scratch}/src", max_files_per_trigger=1), f"{tb}/end")
-    start = jobs.tumbling_discovery_query(src, f"{tb}/out", f"{tb}/checkpoint", ONCE, delay=delay)
-    run_available(start)
-    mark_end(spark, f"{tb}/end")
-    run_available(start)
-    got = spark.read.parquet(f"{tb}/out").drop("batch_id")
-
-    # A record is lost when every delivered copy of it was dropped.
-    lost = (dropped.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("n_dropped"))
-            .join(recs.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("n_rows")), RECORD_ID)
-            .where(F.col("n_dropped") == F.col("n_rows")))
-    kept = recs.join(lost.select(*RECORD_ID), RECORD_ID, "left_anti")
-    kept.write.parquet(f"{scratch}/kept/log_records.parquet")
-    _assert_same(got, discovery.tumbling_discovery(spark, f"{scratch}/kept"), "tumbling nets")
+    delay = dt.timedelta(seconds=5)  # short, so that the shuffled delivery leaves events behind the watermark
+    job = WindowNets(arrival_windows(out, delay), F.col("log_key"))
+
+    def published():
+        topic = spark.read.parquet(f"{out}/topics/{NETS_TOPIC}")
+        return topic.count(), spark.read.parquet(f"{out}/nets").count()
+
+    for which in ([0, 1], [2, 3]):
+        _deliver(paths, scratch, which)
+        run_available(job.query(stream_folder(spark, f"{scratch}/src", max_files_per_trigger=1), f"{out}/checkpoint", ONCE))
+        job.end(spark)
+        counts = published()
+        job.end(spark)
+        assert counts == published() and counts[0] == counts[1]  # ending twice publishes nothing twice
+
+    late = spark.read.parquet(f"{out}/late").withColumnRenamed("seq", "offset")
+    assert late.count() == late.select(*RECORD_ID).distinct().count() > 0
+    recs.join(late.select(*RECORD_ID), RECORD_ID, "left_anti").write.parquet(f"{scratch}/kept/log_records.parquet")
+    nets = latest_per_key(spark.read.parquet(f"{out}/nets"), ["log_key", "window_start"])
+    _assert_same(nets, discovery.tumbling_discovery(spark, f"{scratch}/kept"), "tumbling nets")
+
+
+def test_late_events_are_counted_one_by_one(spark, scratch):
+    # Fifty events of one made-up case come an hour and more after their window.
+    def deliver(name, rows):
+        spark.createDataFrame([(b"log", f"c,{n},a".encode(), "t", 0, n, START + dt.timedelta(minutes=at), 0) for n, at in rows],
+                              RECORD_SCHEMA).coalesce(1).write.parquet(f"{scratch}/{name}.parquet")
+        run_available(arrival_windows(scratch).query(stream_table(spark, scratch, name), f"{scratch}/checkpoint", ONCE))
+
+    deliver("first", [(0, 0), (1, 90)])
+    deliver("second", [(n, 1) for n in range(2, 52)] + [(52, 89), (0, 0)])
+    assert spark.read.parquet(f"{scratch}/late").count() == 50
+    assert {r.seq for r in spark.read.parquet(f"{scratch}/events").collect()} == {0, 1, 52}

@@ -8,6 +8,9 @@ row per log with its summary and PNML document.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -145,23 +148,26 @@ def replay_file_discovery(spark: SparkSession, folder: str, rejects_path: str |
     return rows.select(F.col("log_id").alias("key"), *NET_COLUMNS, "pnml")
 
 
-def _changes(cur: DataFrame, key: str, order: str, prev_name: str) -> DataFrame:
-    """Added and removed places and activities between consecutive nets."""
-    w = Window.partitionBy(*([key] if key else [])).orderBy(order)
-    lagged = cur.select("*", F.lag(order).over(w).alias(prev_name),
-                        F.lag("inner_places").over(w).alias("_pp"), F.lag("acts").over(w).alias("_pa"))
-    lagged = lagged.where(F.col(prev_name).isNotNull())
-    out = lagged.select(
-        *([key] if key else []), order, prev_name,
-        F.array_sort(F.array_except("inner_places", "_pp")).alias("added_places"),
-        F.array_sort(F.array_except("_pp", "inner_places")).alias("removed_places"),
-        F.array_sort(F.array_except("acts", "_pa")).alias("added_activities"),
-        F.array_sort(F.array_except("_pa", "acts")).alias("removed_activities"))
-    return out.where(F.size("added_places") + F.size("removed_places") + F.size("added_activities")
-                     + F.size("removed_activities") > 0)
-
+def net_changes(nets: DataFrame, key: list[str], order: str, prev_name: str, keep: tuple[str, ...] = (),
+                compare: tuple[str, ...] = ("inner_places", "acts")) -> DataFrame:
+    """Each net of a ``key`` but the first with the one before it along ``order``: added and removed places and activities.
 
-def _with_activities(d: Discovery, rows: DataFrame) -> DataFrame:
+    ``drifted`` says whether any of the arrays named by ``compare`` differ.
+    """
+    w = Window.partitionBy(*key).orderBy(order)
+    lagged = nets.select("*", F.lag(order).over(w).alias(prev_name),
+                         *[F.lag(c).over(w).alias(f"_{c}") for c in {"inner_places", "acts", *compare}])
+    same = [F.array_sort(c) == F.array_sort(f"_{c}") for c in compare]
+    return lagged.where(F.col(prev_name).isNotNull()).select(
+        *key, order, *keep, prev_name, (~reduce(and_, same)).alias("drifted"),
+        F.array_sort(F.array_except("inner_places", "_inner_places")).alias("added_places"),
+        F.array_sort(F.array_except("_inner_places", "inner_places")).alias("removed_places"),
+        F.array_sort(F.array_except("acts", "_acts")).alias("added_activities"),
+        F.array_sort(F.array_except("_acts", "acts")).alias("removed_activities"))
+
+
+def with_activities(d: Discovery, rows: DataFrame) -> DataFrame:
+    """Net rows with the activities of each log as ``acts``."""
     acts = d.net.activities.groupBy("log_id").agg(F.array_sort(F.collect_list("activity")).alias("acts"))
     return rows.join(acts, "log_id")
 
@@ -170,19 +176,19 @@ def window_net_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Where each log key's net changes between consecutive tumbling windows."""
     ev = logs.windowed_events(spark, folder, hopping=False).withColumn("log_id", F.col("window_key"))
     d = Discovery(ev, attrs=("log_key", "window_start"), attrs_of=windows.window_of_key)
-    cur = _with_activities(d, d.rows(with_pnml=False))
-    out = _changes(cur, "log_key", "window_start", "prev_window_start")
-    return out.select("log_key", "window_start", "prev_window_start", "added_places", "removed_places",
+    cur = with_activities(d, d.rows(with_pnml=False))
+    out = net_changes(cur, ["log_key"], "window_start", "prev_window_start")
+    return out.where("drifted").select("log_key", "window_start", "prev_window_start", "added_places", "removed_places",
                       "added_activities", "removed_activities")
 
 
 def daily_net_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """How each day's net differs from the closest earlier day's.
+    """How each day's net differs from the closest earlier day's, also where only its start or end activities do.
 
     Days form one short ordered series (one row per day), so the comparison
     is a single small window.
     """
     d = daily_discovery_rows(inputs.case_events(spark, folder))
-    cur = _with_activities(d, d.rows(with_pnml=False)).withColumnRenamed("log_id", "key")
-    out = _changes(cur, "", "key", "prev_key")
-    return out.select("key", "prev_key", "added_places", "removed_places", "added_activities", "removed_activities")
+    cur = with_activities(d, d.rows(with_pnml=False)).withColumnRenamed("log_id", "key")
+    out = net_changes(cur, [], "key", "prev_key", compare=("inner_places", "acts", "start_activities", "end_activities"))
+    return out.where("drifted").select("key", "prev_key", "added_places", "removed_places", "added_activities", "removed_activities")

@@ -12,6 +12,7 @@ from tracewright.sources.topics import read_table
 from tracewright.sources.variants import scan_variants
 
 LOG_RECORDS, CASE_RECORDS = "log_records", "case_records"
+LOG_FEEDS = ("log_feed_1", "log_feed_2", "log_feed_3", "log_feed_4")
 KEYED_LINES, VARIANT_LINES = "keyed_lines", "variant_lines"
 ARTEFACT_RECORDS, SHARED_EVENTS = "artefact_records", "events"
 

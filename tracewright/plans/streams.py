@@ -1,9 +1,8 @@
 """Finite runs of the streaming jobs over a folder's topic tables.
 
 Each function streams the table (as a file source), runs the job with
-``trigger(availableNow=True)`` until the input is drained, closes open
-windows with the end-of-input marker where the job emits on close, and
-returns the final rows.  State and outputs live in a fresh folder below
+``trigger(availableNow=True)`` until the input is drained, publishes what is
+still open where the job publishes on close, and returns the final rows.  State and outputs live in a fresh folder below
 the shared checkpoint folder; pass ``base`` to resume an earlier run.
 """
 
@@ -17,8 +16,8 @@ from tracewright.plans.discovery import NET_COLUMNS
 from tracewright.session import run_dir
 from tracewright.sources.topics import stream_table
 from tracewright.streaming import day_runs, jobs
-from tracewright.streaming.common import (RunStats, ensure_folder, latest_per_key, mark_end, run_available, run_until_idle,
-                                          with_end_marker, write_stats)
+from tracewright.streaming.common import latest_per_key, run_available, run_until_idle
+from tracewright.streaming.windows import WindowChanges, WindowNets, arrival_windows, payload_days
 
 ONCE = {"availableNow": True}
 # The idle release needs processing time to pass, so that stream runs on a timer.
@@ -29,13 +28,12 @@ def _source(spark, folder, table, max_files=None):
     return stream_table(spark, folder, table, max_files_per_trigger=max_files)
 
 
-def _drain_and_close(spark: SparkSession, base: str, start) -> RunStats:
-    """Run until drained, then once more after the end marker so open windows close."""
-    stats = run_available(start)
-    mark_end(spark, f"{base}/end")
-    stats = run_available(start, stats)
-    write_stats(spark, stats, f"{base}/metrics")
-    return stats
+def _feeds(spark: SparkSession, folder: str, max_files: int | None) -> list[DataFrame]:
+    """The deliveries of a topic that arrives in several tables, in their order.
+
+    A query takes them one after the other from one checkpoint.
+    """
+    return [_source(spark, folder, name, max_files) for name in inputs.LOG_FEEDS]
 
 
 def record_relay(spark: SparkSession, folder: str, base: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -65,39 +63,61 @@ def window_entry_counts_stream(spark: SparkSession, folder: str, base: str | Non
     return latest_per_key(rows, ["log_key", "window_start"]).select("log_key", "window_start", "window_end", "n_entries")
 
 
+def _published_windows(spark: SparkSession, base: str) -> DataFrame:
+    return latest_per_key(spark.read.parquet(f"{base}/nets"), ["log_key", "window_start"])
+
+
 def hopping_discovery_stream(spark: SparkSession, folder: str, base: str | None = None,
                              max_files: int | None = None) -> DataFrame:
     """Final (last published) net per log key and hopping window."""
     base = base or run_dir(spark, "hopping_discovery_stream")
-    src = _source(spark, folder, inputs.LOG_RECORDS, max_files)
-    stats = run_available(jobs.hopping_discovery_query(src, f"{base}/out", f"{base}/checkpoint", ONCE))
-    run_available(jobs.quarantine_query(src, "log", f"{base}/rejects", f"{base}/checkpoint_rejects", ONCE))
-    write_stats(spark, stats, f"{base}/metrics")
-    rows = spark.read.parquet(f"{base}/out")
-    return latest_per_key(rows, ["log_key", "window_start"]).select(
-        "window_key", "log_key", "window_start", "window_end", *NET_COLUMNS, "pnml")
+    job = WindowNets(arrival_windows(base, hopping=True), F.col("window_key"), refine=True)
+    run_available(job.query(_source(spark, folder, inputs.LOG_RECORDS, max_files), f"{base}/checkpoint", ONCE))
+    return _published_windows(spark, base).select("window_key", "log_key", "window_start", "window_end", *NET_COLUMNS, "pnml")
 
 
 def tumbling_discovery_stream(spark: SparkSession, folder: str, base: str | None = None,
                               max_files: int | None = None) -> DataFrame:
     """Final net per log key and tumbling window, each published once."""
     base = base or run_dir(spark, "tumbling_discovery_stream")
-    ensure_folder(spark, f"{base}/end")
-    src = with_end_marker(spark, _source(spark, folder, inputs.LOG_RECORDS, max_files), f"{base}/end")
-    _drain_and_close(spark, base, jobs.tumbling_discovery_query(src, f"{base}/out", f"{base}/checkpoint", ONCE))
-    return spark.read.parquet(f"{base}/out").select("log_key", "window_start", "window_end", *NET_COLUMNS, "pnml")
+    job = WindowNets(arrival_windows(base), F.col("log_key"))
+    run_available(job.query(_source(spark, folder, inputs.LOG_RECORDS, max_files), f"{base}/checkpoint", ONCE))
+    job.end(spark)
+    return _published_windows(spark, base).select("log_key", "window_start", "window_end", *NET_COLUMNS, "pnml")
 
 
 def daily_discovery_stream(spark: SparkSession, folder: str, base: str | None = None,
                            max_files: int | None = None) -> DataFrame:
-    """Final net per UTC day of the case-keyed stream, each day published once."""
+    """Final net per UTC day of the case-keyed stream, each day published once, with a drawing."""
     base = base or run_dir(spark, "daily_discovery_stream")
-    ensure_folder(spark, f"{base}/end")
-    raw = _source(spark, folder, inputs.CASE_RECORDS, max_files)
-    src = with_end_marker(spark, raw, f"{base}/end")
-    _drain_and_close(spark, base, jobs.daily_discovery_query(src, base, f"{base}/checkpoint", ONCE))
-    run_available(jobs.quarantine_query(raw, "case", f"{base}/rejects", f"{base}/checkpoint_rejects", ONCE))
-    return spark.read.parquet(f"{base}/nets").select("key", *NET_COLUMNS, "pnml")
+    job = WindowNets(payload_days(base), F.date_format("window_start", "yyyy-MM-dd"), drawings=True)
+    run_available(job.query(_source(spark, folder, inputs.CASE_RECORDS, max_files), f"{base}/checkpoint", ONCE))
+    job.end(spark)
+    return _published_windows(spark, base).select("key", *NET_COLUMNS, "pnml")
+
+
+def window_net_changes_stream(spark: SparkSession, folder: str, base: str | None = None,
+                              max_files: int | None = None) -> DataFrame:
+    """How each tumbling window's net differs from its log key's window before, one row as each window closes."""
+    base = base or run_dir(spark, "window_net_changes_stream")
+    job = WindowChanges(arrival_windows(base))
+    for feed in _feeds(spark, folder, max_files):
+        run_available(job.query(feed, f"{base}/checkpoint", ONCE))
+    job.end(spark)
+    return latest_per_key(spark.read.parquet(f"{base}/changes"), ["log_key", "window_start"]).select(
+        "log_key", "window_start", "window_end", "prev_window_start", "drifted", "added_places", "removed_places",
+        "added_activities", "removed_activities")
+
+
+def scheduled_discovery_runs(spark: SparkSession, folder: str, base: str | None = None,
+                             max_files: int | None = None) -> DataFrame:
+    """The nets published by successive runs of windowed discovery, one run per delivery of the topic."""
+    base = base or run_dir(spark, "scheduled_discovery_runs")
+    job = WindowNets(arrival_windows(base, delay=None), F.col("log_key"))
+    for feed in _feeds(spark, folder, max_files):
+        job.run(feed, f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/nets").select(
+        F.col("batch_id").alias("run_no"), "log_key", "window_start", "window_end", *NET_COLUMNS, "pnml")
 
 
 def _run_rows(events: DataFrame) -> DataFrame:
@@ -160,16 +180,35 @@ def net_table_merge(spark: SparkSession, folder: str, base: str | None = None,
     return jobs.current_net_table(spark, f"{base}/nets", "summary").select("log_id", *jobs.SUMMARY_COLUMNS)
 
 
+def net_table_merge_tables(spark: SparkSession, folder: str, base: str | None = None,
+                           max_files: int | None = None) -> DataFrame:
+    """The places, transitions and arcs that the incremental merge stores, as rows of one table."""
+    base = base or run_dir(spark, "net_table_merge_tables")
+    for feed in _feeds(spark, folder, max_files):
+        run_available(jobs.trace_upsert_query(feed, base, f"{base}/checkpoint", ONCE, remine=f"{base}/nets"))
+    return jobs.stored_net_rows(spark, f"{base}/nets")
+
+
+def trace_variants_stream(spark: SparkSession, folder: str, base: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
+    """Variant counts per log, kept current as cases grow."""
+    base = base or run_dir(spark, "trace_variants_stream")
+    for feed in _feeds(spark, folder, max_files):
+        run_available(jobs.trace_upsert_query(feed, base, f"{base}/checkpoint", ONCE, variants=True))
+    return jobs.current_variants(spark, f"{base}/variants")
+
+
 def late_drop_report(spark: SparkSession, folder: str, base: str | None = None,
                      max_files: int | None = None) -> DataFrame:
-    """Log-keyed records the tumbling discovery stream drops as late, each once.
+    """The events of a topic that a tumbling-window job leaves out because they arrive after their window has closed.
 
-    Rows: the record id, its decoded fields, broker time, the window it
-    missed, the watermark it fell behind and the micro-batch that dropped it.
+    Rows: the record id, its decoded fields, its time of arrival, the end of
+    the window it missed, the watermark it fell behind and the micro-batch.
     """
     base = base or run_dir(spark, "late_drop_report")
-    run_available(jobs.late_drop_query(_source(spark, folder, inputs.LOG_RECORDS, max_files), base,
-                                       f"{base}/checkpoint", ONCE))
-    return jobs.dropped_records(spark, base).select(
-        "topic", "partition", "offset", "log_key", "case_id", "activity", "ts", "timestamp",
-        "window_start", "window_end", "watermark", "batch_id")
+    store = arrival_windows(base)
+    for feed in _feeds(spark, folder, max_files):
+        run_available(store.query(feed, f"{base}/checkpoint", ONCE))
+    return spark.read.parquet(f"{base}/late").select(
+        "topic", "partition", F.col("seq").alias("offset"), "log_key", "case_id", "activity", F.col("at").alias("timestamp"),
+        F.col("last_end").alias("window_end"), "watermark", "batch_id")

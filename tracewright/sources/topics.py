@@ -42,16 +42,14 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructTy
     """Streaming read of the Parquet files of table ``name`` in ``folder``.
 
     ``name`` may be a single ``name.parquet`` file or a folder of part files;
-    the file source picks up new files as they land.
+    the file source picks up new files as they land.  A query can read one
+    table after another from the same checkpoint.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.exists(path) and files.getFileStatus(path).isDirectory():
-        return reader.parquet(table_path(folder, name))
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    # A pattern that matches this name alone: a plain path must be a folder, and binds the checkpoint to it.
+    return reader.parquet(f"{table_path(folder, name)[:-1]}[t]")
 
 
 def stream_folder(spark: SparkSession, path: str, schema: T.StructType = RECORD_SCHEMA,

@@ -2,20 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracewright.sinks.tables import exists, write_once
 from tracewright.sinks.topics import NETS_TOPIC, TopicSink
-from tracewright.sources.topics import RECORD_ID, RECORD_SCHEMA, dedupe_records
-
-END_TOPIC = "__end_of_input__"
-# Event time carried by the end-of-input marker: far enough ahead to close every window.
-END_TIME = dt.datetime(9000, 1, 1)
-
+from tracewright.sources.topics import RECORD_ID, dedupe_records
 
 #: Offsets that share a folder of the stored record ids.
 ID_SPAN = 1 << 20
@@ -90,81 +82,15 @@ def publish_nets(rows: DataFrame, out: str, step: int, key: str, sink: TopicSink
     sink.publish(stored.select(F.col(key).alias("key"), F.col("pnml").alias("value")), NETS_TOPIC, step)
 
 
-def with_end_marker(spark: SparkSession, records: DataFrame, marker_path: str) -> DataFrame:
-    """The record stream plus a second file stream for an end-of-input marker.
-
-    A finite run writes one marker row (see :func:`mark_end`) once the
-    input is drained; its far-future time moves the watermark past every
-    open window so the last windows and days are emitted too.  Jobs drop
-    the marker row right after the watermark.
-    """
-    marker = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(marker_path)
-    return records.unionByName(marker)
-
-
-def mark_end(spark: SparkSession, marker_path: str) -> None:
-    """Write the end-of-input marker, as two files read in two micro-batches.
-
-    The first moves the watermark; the second gives the run a micro-batch
-    that executes under the moved watermark, which emits the closed state.
-    """
-    row = [(None, None, END_TOPIC, -1, -1, END_TIME, 0)]
-    for _ in range(2):
-        spark.createDataFrame(row, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(marker_path)
-
-
-def ensure_folder(spark: SparkSession, path: str) -> None:
-    """Create ``path`` (an empty stream source folder) if it does not exist."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(p)
-
-
-def is_end(col: str = "topic") -> F.Column:
-    return F.col(col) == F.lit(END_TOPIC)
-
-
-def not_end(time_col: str) -> F.Column:
-    """Drops the end marker after the watermark.
-
-    The predicate names the event-time column on purpose: the optimizer
-    pushes filters that do not below the watermark, where dropping the
-    marker would keep it from moving the watermark.
-    """
-    return ~(is_end() & (F.col(time_col) == F.lit(END_TIME)))
-
-
-@dataclass
-class RunStats:
-    """Counters gathered from the progress of a finished run."""
-
-    batches: int = 0
-    input_rows: int = 0
-    dropped_late: int = 0
-
-
-def run_available(query_start, stats: RunStats | None = None) -> RunStats:
-    """Start a query with ``trigger(availableNow=True)``, wait for it, collect counters."""
+def run_available(query_start) -> None:
+    """Start a query with ``trigger(availableNow=True)`` and wait until its input is used up."""
     q = query_start()
     q.awaitTermination()
     if q.exception():
         raise q.exception()
-    stats = stats or RunStats()
-    for p in q.recentProgress:
-        stats.batches += 1
-        stats.input_rows += int(p.numInputRows or 0)
-        for s in p.stateOperators or []:
-            stats.dropped_late += int(getattr(s, "numRowsDroppedByWatermark", 0) or 0)
-    return stats
-
-
-def write_stats(spark: SparkSession, stats: RunStats, path: str) -> None:
-    """Append the counters of a run to a small metrics table."""
-    spark.createDataFrame([(stats.batches, stats.input_rows, stats.dropped_late)],
-                          "batches long, input_rows long, dropped_late long").write.mode("append").parquet(path)
 
 
-def run_until_idle(query_start, settle_seconds: float, poll_seconds: float = 0.5) -> RunStats:
+def run_until_idle(query_start, settle_seconds: float, poll_seconds: float = 0.5) -> None:
     """Run a query on a processing-time trigger until its input is drained, then stop it.
 
     For queries with processing-time timeouts, which always ask for another
@@ -197,8 +123,3 @@ def run_until_idle(query_start, settle_seconds: float, poll_seconds: float = 0.5
             time.sleep(0.05)
     finally:
         q.stop()
-    stats = RunStats()
-    for p in q.recentProgress:
-        stats.batches += 1
-        stats.input_rows += int(p.numInputRows or 0)
-    return stats

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 def xml_escape(text: Column) -> Column:
     """Escape text for XML element content or a quoted attribute.
 
-    Carriage returns, line feeds and tabs become character references so
+    Characters that XML 1.0 cannot hold become U+FFFD.  Carriage returns, line feeds and tabs become character references so
     that a parser hands back the exact text instead of normalising them.
     """
-    out = F.replace(text, F.lit("&"), F.lit("&amp;"))
+    allowed = F.regexp_replace(text, "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\uFFFE\uFFFF]", "\uFFFD")
+    out = F.replace(allowed, F.lit("&"), F.lit("&amp;"))
     for raw, ref in (("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&apos;"),
                      ("\r", "&#13;"), ("\n", "&#10;"), ("\t", "&#9;")):
         out = F.replace(out, F.lit(raw), F.lit(ref))
@@ -20,9 +21,12 @@ def xml_escape(text: Column) -> Column:
 
 
 def dot_escape(text: Column) -> Column:
-    """Escape text for a double-quoted Graphviz DOT string."""
+    """Escape text for a double-quoted Graphviz DOT string.
+
+    A carriage return stays as it is: its escape would mean "align right".
+    """
     out = F.replace(text, F.lit("\\"), F.lit("\\\\"))
-    for raw, esc in (('"', '\\"'), ("\r", "\\r"), ("\n", "\\n")):
+    for raw, esc in (('"', '\\"'), ("\n", "\\n")):
         out = F.replace(out, F.lit(raw), F.lit(esc))
     return out
 

@@ -167,8 +167,7 @@ class AlphaNet:
             (F.coalesce("_nb", F.lit(0)) + F.coalesce("_np", F.lit(0))).cast("bigint").alias("n_arcs"),
         )
 
-    def write_tables(self, path: str, mode: str = "overwrite") -> None:
-        """Write the places, transitions and arcs tables, each keyed by log_id."""
-        self.places.write.mode(mode).parquet(f"{path}/places")
-        self.transitions.write.mode(mode).parquet(f"{path}/transitions")
-        self.arcs.write.mode(mode).parquet(f"{path}/arcs")
+    def write_tables(self, path: str) -> None:
+        """Write the places, transitions and arcs tables, each keyed by log_id, to new folders below ``path``."""
+        for name in ("places", "transitions", "arcs"):
+            getattr(self, name).write.parquet(f"{path}/{name}")

@@ -77,4 +77,4 @@ def interleave(timed: DataFrame) -> DataFrame:
 def write_replay_files(lines: DataFrame, path: str) -> None:
     """One text file per log below ``path`` (folder ``log_key=<key>``), lines in seq order."""
     (lines.select("log_key", "seq", "line").repartition("log_key").sortWithinPartitions("log_key", "seq")
-     .select("log_key", "line").write.mode("overwrite").partitionBy("log_key").text(path))
+     .select("log_key", "line").write.partitionBy("log_key").text(path))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tracewright.functions.text import percent_encode_bytes
 from tracewright.plans import inputs
-from tracewright.session import run_dir
+from tracewright.session import run_dir, stored
 from tracewright.sinks.files import write_files
 from tracewright.sinks.topics import NETS_TOPIC
+from tracewright.sources.pnml import ELEMENTS, NET_COLUMNS, parse_nets
 from tracewright.sources.topics import as_text, dedupe_records, read_table
 
 
@@ -48,3 +49,19 @@ def artefact_files(spark: SparkSession, folder: str, out_path: str | None = None
     rows = artefact_file_rows(read_table(spark, folder, inputs.ARTEFACT_RECORDS))
     write_files(rows, out_path)
     return rows.drop("value")
+
+
+def published_net_tables(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """The places, transitions and arcs of each key's current published net.
+
+    They are also written as tables below ``out_path``, and invalid documents
+    with their key, offset and the reason to ``quarantine``.
+    """
+    out = out_path or run_dir(spark, "published_net_tables")
+    docs = latest_artefacts(spark, folder).where(F.col("topic") == NETS_TOPIC)
+    parsed = stored(parse_nets(docs), f"{out}/parsed")
+    parsed.where("reason is not null").select("key", "src_offset", "reason").write.parquet(f"{out}/quarantine")
+    elements = parsed.where("element is not null").select(*NET_COLUMNS)
+    for element in ELEMENTS:
+        elements.where(F.col("element") == element).write.parquet(f"{out}/{element}s")
+    return elements

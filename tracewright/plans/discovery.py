@@ -18,6 +18,7 @@ from tracewright.operators import export, windows
 from tracewright.operators.eventlog import EventLog
 from tracewright.operators.net import SUMMARY_COLUMNS, AlphaNet
 from tracewright.plans import inputs, logs
+from tracewright.session import run_dir, stored
 from tracewright.sinks.files import write_keyed_files
 from tracewright.sinks.topics import IMAGES_TOPIC, NETS_TOPIC, TopicSink
 from tracewright.sources import records
@@ -62,24 +63,17 @@ class Discovery:
             out = out.join(docs, "log_id")
         return out
 
-    def publish(self, rows: DataFrame, key_col: str, sink: TopicSink | None = None, files: str | None = None,
-                tables: str | None = None, drawings: bool = False) -> None:
-        """Fan the nets out: PNML (and DOT drawings) to topics and files, net tables to storage."""
-        nets = rows.select(F.col(key_col).alias("key"), F.col("pnml").alias("value"))
-        if drawings:
-            keys = rows.select("log_id", F.col(key_col).alias("_k"))
-            dots = export.dot_documents(self.net).join(keys, F.col("key") == F.col("log_id")).select(
-                F.col("_k").alias("key"), "value")
-        if sink is not None:
-            sink.publish(nets, NETS_TOPIC)
-            if drawings:
-                sink.publish(dots, IMAGES_TOPIC)
-        if files is not None:
-            write_keyed_files(nets, files, "pnml")
-            if drawings:
-                write_keyed_files(dots, files, "dot")
-        if tables is not None:
-            self.net.write_tables(tables)
+
+def published(rows: DataFrame, key: str, out: str) -> DataFrame:
+    """Net rows, stored below ``out`` and published from there under column ``key`` to the nets topic."""
+    nets = stored(rows, f"{out}/nets")
+    TopicSink(f"{out}/topics").publish(nets.select(F.col(key).alias("key"), F.col("pnml").alias("value")), NETS_TOPIC)
+    return nets
+
+
+def quarantine(spark: SparkSession, folder: str, table: str, wire_format: str, out: str) -> None:
+    """Write the invalid records of a topic to ``out/rejects``."""
+    records.rejected(read_table(spark, folder, table), wire_format).write.parquet(f"{out}/rejects")
 
 
 def daily_discovery_rows(events: DataFrame, tz: str = "UTC") -> Discovery:
@@ -89,60 +83,65 @@ def daily_discovery_rows(events: DataFrame, tz: str = "UTC") -> Discovery:
 def daily_discovery(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """One net per UTC day of the case-keyed topic, keyed by date.
 
-    With ``out_path`` the job also quarantines rejects, publishes PNML and
-    DOT drawings to the topic stand-ins, writes ``<date>.pnml`` files and
-    the net tables below it.
+    Below ``out_path``, by default a fresh folder below the shared one, the job
+    quarantines rejects, publishes PNML and DOT drawings to the topics, and
+    writes both as ``<date>`` files and the net tables.
     """
-    d = daily_discovery_rows(inputs.case_events(spark, folder))
-    rows = d.rows().withColumnRenamed("log_id", "key")
-    if out_path:
-        rejects = records.rejected(read_table(spark, folder, inputs.CASE_RECORDS), records.CASE_KEYED)
-        rejects.write.mode("overwrite").parquet(f"{out_path}/rejects")
-        d.publish(rows.withColumn("log_id", F.col("key")), "key", TopicSink(f"{out_path}/topics"),
-                  f"{out_path}/files", f"{out_path}/tables", drawings=True)
-    return rows.select("key", *NET_COLUMNS, "pnml")
-
-
-def daily_discovery_log_keyed(spark: SparkSession, folder: str) -> DataFrame:
-    """One net per UTC day from the log-keyed topic, across all keys."""
-    ev = windows.by_day(inputs.log_events(spark, folder).drop("log_id"))
-    rows = Discovery(ev).rows(with_pnml=False)
-    return rows.select(F.col("log_id").alias("key"), *NET_COLUMNS)
-
-
-def day_run_discovery(spark: SparkSession, folder: str) -> DataFrame:
-    """One net per day run (a late record closes the open day), keyed by the bare date."""
+    out = out_path or run_dir(spark, "daily_discovery")
+    quarantine(spark, folder, inputs.CASE_RECORDS, records.CASE_KEYED, out)
+    found = daily_discovery_rows(inputs.case_events(spark, folder))
+    nets = published(found.rows().select(F.col("log_id").alias("key"), *NET_COLUMNS, "pnml"), "key", out)
+    drawings = stored(export.dot_documents(found.net), f"{out}/drawings")
+    TopicSink(f"{out}/topics").publish(drawings, IMAGES_TOPIC)
+    write_keyed_files(nets.select("key", F.col("pnml").alias("value")), f"{out}/files", "pnml")
+    write_keyed_files(drawings, f"{out}/files", "dot")
+    found.net.write_tables(f"{out}/tables")
+    return nets
+
+
+def daily_discovery_log_keyed(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """One net per UTC day from the log-keyed topic, across all keys, published by date."""
+    out = out_path or run_dir(spark, "daily_discovery_log_keyed")
+    found = Discovery(windows.by_day(inputs.log_events(spark, folder).drop("log_id")))
+    return published(found.rows().withColumnRenamed("log_id", "key"), "key", out).select("key", *NET_COLUMNS)
+
+
+def day_run_discovery(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """One net per day run (a late record closes the open day), published under the bare date."""
     tagged = logs.tagged_runs(inputs.case_events(spark, folder), idle=False)
     ev = tagged.withColumn("log_id", windows.run_key(F.col("partition"), F.col("run_no"), F.col("log_day")))
     rows = Discovery(ev, attrs=("partition", "run_no", "log_day"), attrs_of=windows.run_of_key).rows()
-    return rows.select("partition", "run_no", F.col("log_day").alias("key"), *NET_COLUMNS, "pnml")
+    return published(rows.select("partition", "run_no", F.col("log_day").alias("key"), *NET_COLUMNS, "pnml"), "key",
+                     out_path or run_dir(spark, "day_run_discovery"))
 
 
-def _window_discovery(spark: SparkSession, folder: str, hopping: bool) -> DataFrame:
+def _window_discovery(spark: SparkSession, folder: str, hopping: bool, key: str, out: str) -> DataFrame:
+    quarantine(spark, folder, inputs.LOG_RECORDS, records.LOG_KEYED, out)
     ev = logs.windowed_events(spark, folder, hopping).withColumn("log_id", F.col("window_key"))
-    return Discovery(ev, attrs=("window_key", "log_key", "window_start", "window_end"),
-                     attrs_of=windows.window_of_key).rows()
+    columns = ("window_key", "log_key", "window_start", "window_end")
+    rows = Discovery(ev, attrs=columns, attrs_of=windows.window_of_key).rows()
+    return published(rows.select(*columns, *NET_COLUMNS, "pnml"), key, out)
 
 
-def hopping_discovery(spark: SparkSession, folder: str) -> DataFrame:
-    """One net per log key and 10 s / 3 s hopping window of broker time, keyed key[start,end)."""
-    return _window_discovery(spark, folder, True).select(
-        "window_key", "log_key", "window_start", "window_end", *NET_COLUMNS, "pnml")
+def hopping_discovery(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """One net per log key and 10 s / 3 s hopping window of broker time, published as key[start,end)."""
+    return _window_discovery(spark, folder, True, "window_key", out_path or run_dir(spark, "hopping_discovery"))
 
 
-def tumbling_discovery(spark: SparkSession, folder: str) -> DataFrame:
+def tumbling_discovery(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """One net per log key and 10 s tumbling window, published under the bare key."""
-    return _window_discovery(spark, folder, False).select(
-        "log_key", "window_start", "window_end", *NET_COLUMNS, "pnml")
+    return _window_discovery(spark, folder, False, "log_key", out_path or run_dir(spark, "tumbling_discovery")).drop("window_key")
 
 
-def replay_file_discovery(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
-    """One net per log of the replay files, events ordered by (file_name, line_no)."""
+def replay_file_discovery(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """One net per log of the replay files, events ordered by (file_name, line_no).
+
+    Rejected lines and values go to ``rejected_lines`` and ``rejected_values`` below ``out_path``.
+    """
+    out = out_path or run_dir(spark, "replay_file_discovery")
     events, rejects = inputs.replay_log(spark, folder)
-    if rejects_path:
-        rejects.write.mode("overwrite").parquet(f"{rejects_path}/values")
-        rejected_lines(read_table(spark, folder, inputs.KEYED_LINES)).write.mode("overwrite").parquet(
-            f"{rejects_path}/lines")
+    rejects.write.parquet(f"{out}/rejected_values")
+    rejected_lines(read_table(spark, folder, inputs.KEYED_LINES)).write.parquet(f"{out}/rejected_lines")
     log = inputs.replay_event_log(events)
     rows = Discovery(events, order=log.order, bucket=log.bucket).rows()
     return rows.select(F.col("log_id").alias("key"), *NET_COLUMNS, "pnml")

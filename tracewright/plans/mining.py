@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracewright.operators import export, relations, tokens
+from tracewright.operators.alpha import MAX_PLACES
 from tracewright.operators.eventlog import EventLog
 from tracewright.operators.net import SUMMARY_COLUMNS, AlphaNet
 from tracewright.operators.steps import END, LOOP2, PAIR, START, trace_relations
 from tracewright.operators.traces import assemble_traces
 from tracewright.plans import inputs
+from tracewright.session import run_dir, stored
+from tracewright.sinks.files import write_keyed_files
 
 
 def log_keyed_log(spark: SparkSession, folder: str) -> EventLog:
@@ -43,9 +46,9 @@ def footprint(spark: SparkSession, folder: str) -> DataFrame:
     return log_keyed_net(spark, folder).footprint
 
 
-def alpha_places(spark: SparkSession, folder: str) -> DataFrame:
-    """Maximal Alpha places of each log."""
-    return log_keyed_net(spark, folder).inner_places
+def alpha_places(spark: SparkSession, folder: str, max_places: int = MAX_PLACES) -> DataFrame:
+    """Maximal Alpha places of each log; fails naming a log that has more than ``max_places``."""
+    return AlphaNet(log_keyed_log(spark, folder), max_places).inner_places
 
 
 def petri_transitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,11 +67,14 @@ def petri_arcs(spark: SparkSession, folder: str) -> DataFrame:
         "log_id", "source_kind", "source", "target_kind", "target", "weight")
 
 
-def alpha_miner(spark: SparkSession, folder: str, tables_path: str | None = None) -> DataFrame:
-    """One summary row per mined net; optionally writes the net tables first."""
+def alpha_miner(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """One summary row per mined net.
+
+    The net's places, transitions and arcs are written as tables below
+    ``out_path``, by default a fresh folder below the shared one.
+    """
     net = log_keyed_net(spark, folder)
-    if tables_path:
-        net.write_tables(tables_path)
+    net.write_tables(out_path or run_dir(spark, "alpha_miner"))
     return net.summary.select("log_id", *SUMMARY_COLUMNS)
 
 
@@ -77,9 +83,12 @@ def short_loops(spark: SparkSession, folder: str) -> DataFrame:
     return relations.short_loops(trace_relations(log_keyed_log(spark, folder), (PAIR, LOOP2)))
 
 
-def pnml_export(spark: SparkSession, folder: str) -> DataFrame:
-    """One PNML document per log."""
-    return export.pnml_documents(log_keyed_net(spark, folder))
+def pnml_export(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """One PNML document per log, also written as ``<log>.pnml`` below ``out_path``."""
+    out = out_path or run_dir(spark, "pnml_export")
+    docs = stored(export.pnml_documents(log_keyed_net(spark, folder)), f"{out}/documents")
+    write_keyed_files(docs, f"{out}/files", "pnml")
+    return docs
 
 
 def dot_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,12 +96,6 @@ def dot_export(spark: SparkSession, folder: str) -> DataFrame:
     return export.dot_documents(log_keyed_net(spark, folder))
 
 
-def write_documents(docs: DataFrame, path: str, extension: str) -> None:
-    """Write each (key, value) document as ``<key>.<extension>`` (see sinks.files)."""
-    from tracewright.sinks.files import write_keyed_files
-    write_keyed_files(docs.select("key", F.col("value").cast("binary").alias("value")), path, extension)
-
-
 def process_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard row per log: size, variety, time range and net shape."""
     events = inputs.log_events(spark, folder)

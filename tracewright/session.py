@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -41,3 +41,9 @@ def materialize(df, name: str = "table"):
     path = f"{run_dir(spark, 'stage')}/{name}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write a result table to ``path``, where nothing may be yet, and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -71,9 +71,8 @@ def decode_records(records: DataFrame, wire_format: str = LOG_KEYED, dedupe: boo
 
 def rejected(records: DataFrame, wire_format: str = LOG_KEYED, dedupe: bool = True) -> DataFrame:
     """Records that decoding refuses, with the first reason that applies."""
-    if dedupe:
-        records = dedupe_records(records)
-    return reject_rows(split_records(records, wire_format))
+    bad = reject_rows(split_records(records, wire_format))
+    return bad.distinct() if dedupe else bad  # copies are equal in every column, so only rejects are shuffled
 
 
 def reject_rows(parsed: DataFrame) -> DataFrame:

@@ -60,3 +60,41 @@ def dot_documents(net) -> DataFrame:
         F.lit("  "), F.col("source_id"), F.lit(" -> "), F.col("target_id"), F.lit(";\n")).alias("frag"))
     return _join_fragments(places.unionByName(trans).unionByName(arcs),
                            F.lit("digraph net {\n  rankdir=LR;\n"), F.lit("}\n"))
+
+
+#: Names and definitions of the standard event-log extensions by prefix.
+XES_EXTENSION_NAMES = {"time": "Time", "lifecycle": "Lifecycle", "concept": "Concept"}
+XES_TAIL = "</log>\n"
+
+
+def _attribute(kind: str, key: str, value) -> F.Column:
+    return F.concat(F.lit(f'<{kind} key="{key}" value="'), value, F.lit('"/>'))
+
+
+def xes_traces(events: DataFrame) -> DataFrame:
+    """(log_id, case_id, n_events, trace_xml): each case as one XES trace element, without line breaks.
+
+    ``events`` has the columns of :func:`~tracewright.operators.traces.xes_events`.
+    Times are written in UTC, the session's zone.
+    """
+    event = F.concat(
+        F.lit("<event>"), _attribute("string", "concept:name", xml_escape(F.col("concept_name"))),
+        _attribute("string", "lifecycle:transition", F.col("lifecycle_transition")),
+        _attribute("date", "time:timestamp", F.date_format("time_timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSS'+00:00'")), F.lit("</event>"))
+    traces = events.select("log_id", "case_id", "seq", event.alias("xml")).groupBy("log_id", "case_id").agg(
+        F.count(F.lit(1)).alias("n_events"), F.array_sort(F.collect_list(F.struct("seq", "xml"))).alias("events"))
+    return traces.select("log_id", "case_id", "n_events", F.concat(
+        F.lit("<trace>"), _attribute("string", "concept:name", xml_escape(F.col("case_id"))),
+        F.array_join(F.transform("events", lambda e: e["xml"]), ""), F.lit("</trace>")).alias("trace_xml"))
+
+
+def xes_heads(headers: DataFrame) -> DataFrame:
+    """(log_id, head): what stands before the traces of each log's XES file; ``XES_TAIL`` follows them."""
+    names = F.create_map(*[F.lit(x) for pair in XES_EXTENSION_NAMES.items() for x in pair])
+    extensions = F.array_join(F.transform("extensions", lambda x: F.concat(
+        F.lit('<extension name="'), names[x], F.lit('" prefix="'), x, F.lit('" uri="http://www.xes-standard.org/'), x, F.lit('.xesext"/>'))), "")
+    return headers.select("log_id", F.concat(
+        F.lit('<?xml version="1.0" encoding="UTF-8"?>\n<log xes.version="1.0" xmlns="http://www.xes-standard.org/">'), extensions,
+        F.lit('<classifier name="Event Name" keys="'), F.col("classifier"), F.lit('"/>'),
+        _attribute("string", "concept:name", xml_escape(F.col("log_id"))),
+        _attribute("string", "lifecycle:model", F.col("lifecycle_model")), F.lit("\n")).alias("head"))

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracewright.functions.parsing import utc_day
-from tracewright.operators import sequence, traces as trace_ops, windows
+from tracewright.operators import export, sequence, traces as trace_ops, windows
 from tracewright.plans import inputs
+from tracewright.session import run_dir, stored
+from tracewright.sinks.files import write_joined_files
 from tracewright.sources.topics import as_text, dedupe_records, read_table
 
 IDLE_GAP_MICROS = 10_000_000
@@ -33,6 +35,17 @@ def log_headers(spark: SparkSession, folder: str) -> DataFrame:
     return trace_ops.log_headers(inputs.log_events(spark, folder))
 
 
+def xes_export(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Each case as an XES trace, and each log as a complete XES file below ``out_path``."""
+    out = out_path or run_dir(spark, "xes_export")
+    events = inputs.log_events(spark, folder)
+    traces = stored(export.xes_traces(trace_ops.xes_events(events)), f"{out}/traces")
+    heads = export.xes_heads(trace_ops.log_headers(events))
+    write_joined_files(traces.select(F.col("log_id").alias("key"), F.col("trace_xml").alias("line")),
+                       heads.select(F.col("log_id").alias("key"), "head", F.lit(export.XES_TAIL).alias("tail")), out, "xes")
+    return traces
+
+
 def trace_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct activity sequences per log with counts and frequency rank."""
     t = trace_ops.assemble_traces(inputs.log_events(spark, folder), ["log_id", "case_id"], ["seq"])

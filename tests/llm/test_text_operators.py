@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tracewright.llm import (bpe_codec, components, context_mixing, exact_dedup, minhash_dedup, packing,
-                             pii_surrogates, quality_classifier, quality_rules, token_counts, warc_revisits)
+                             pii_surrogates, quality_classifier, quality_rules, terms, token_counts, warc_revisits)
 
 SCHEMA = "doc_id long, text string, key string, n int"
 LONG = " ".join(f"word{i * 7919 % 4001}" for i in range(6000))
@@ -264,6 +264,16 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert got[3].refers_to == 1 and got[3].headers == {"etag": "W/v1", "date": "now", "content-length": "9"}
 
 
+def test_long_terms_stay_on_the_workers(spark, tokenizers):
+    # Made-up texts without blanks, each frequent enough to be shared if it were short.
+    path, library = tokenizers["byte_bpe_50k"]
+    rows = [(i, ["中文字符没有空格" * (40 + i // 10), "short one"][i % 2]) for i in range(40)]
+    table = spark.createDataFrame([(text, len(text)) for _, text in rows], "piece string, n long")
+    assert {r.piece for r in terms.frequent_terms(table, "n", ["piece", "n"])} == {"short one"}
+    got = {r.doc_id: r.n_tokens for r in token_counts.token_counts(spark.createDataFrame(rows, "doc_id long, text string"), path).collect()}
+    assert got == {i: len(library.encode(text, add_special_tokens=False).ids) for i, text in rows}
+
+
 def test_empty_tables(docs, tokenizers):
     none, path = docs.where("false"), tokenizers["byte_bpe_50k"][0]
     for made in (exact_dedup.exact_groups(none), minhash_dedup.near_groups(none), quality_rules.quality(none),

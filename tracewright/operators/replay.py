@@ -9,10 +9,11 @@ keyed lines a replay producer writes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracewright.operators.sequence import sequence_numbers
+from tracewright.sinks.files import write_joined_files
 
 # Day of log 0; log k falls k days later.
 FIRST_DAY = "2018-01-01"
@@ -33,13 +34,18 @@ def file_index(lines: DataFrame) -> DataFrame:
     return files.select("log_id", (F.row_number().over(Window.orderBy("log_id")) - 1).alias("k"))
 
 
+def log_key(k: Column, file_name: Column) -> Column:
+    """``k_<file name>``: the name of a replayed log."""
+    return F.concat(k.cast("string"), F.lit("_"), file_name)
+
+
 def expand(variants: DataFrame, index: DataFrame) -> DataFrame:
     """(log_key, line_no, case_id, pos, activity): n cases per variant line."""
     v = variants.where(F.col("n_cases") >= 1).join(index, "log_id")
     cases = v.select("log_id", "k", "line_no", "variant", "activities",
                      F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("n_cases"))).alias("i"))
     ev = cases.select(
-        F.concat(F.col("k").cast("string"), F.lit("_"), F.col("log_id")).alias("log_key"), "k", "line_no",
+        log_key(F.col("k"), F.col("log_id")).alias("log_key"), "k", "line_no",
         F.concat_ws(".", F.col("variant"), F.col("i").cast("string"), F.col("k").cast("string")).alias("case_id"),
         F.posexplode("activities").alias("p", "activity"))
     return ev.select("log_key", "k", "line_no", "case_id", (F.col("p") + 1).cast("int").alias("pos"), "activity")
@@ -75,6 +81,26 @@ def interleave(timed: DataFrame) -> DataFrame:
 
 
 def write_replay_files(lines: DataFrame, path: str) -> None:
-    """One text file per log below ``path`` (folder ``log_key=<key>``), lines in seq order."""
-    (lines.select("log_key", "seq", "line").repartition("log_key").sortWithinPartitions("log_key", "seq")
-     .select("log_key", "line").write.partitionBy("log_key").text(path))
+    """One text file per log, ``path/files/<log key>.txt``, with its lines in ``seq`` order."""
+    none = F.lit("")
+    write_joined_files(lines.select(F.col("log_key").alias("key"), "seq", "line"),
+                       lines.select(F.col("log_key").alias("key")).distinct().select("key", none.alias("head"), none.alias("tail")),
+                       path, "txt", order=("seq",))
+
+
+def unreplayable(lines: DataFrame, variants: DataFrame) -> DataFrame:
+    """(file_name, reason) of the variant files whose texts the line format cannot carry.
+
+    These are a colon or line break in the file's name, and in its lines with
+    cases a line break anywhere, a comma in a label, or a label that repeats.
+    """
+    broken = "[\r\n]"
+    names = lines.select("file_name").distinct().select("file_name", F.when(F.col("file_name").contains(":"), "colon_in_name")
+                                                        .when(F.col("file_name").rlike(broken), "line_break").alias("reason"))
+    used = variants.where("n_cases >= 1")
+    labels = used.select(F.col("log_id").alias("file_name"), F.when(F.col("variant").contains(","), "comma_in_label").when(
+        F.col("variant").rlike(broken) | F.exists("activities", lambda a: a.rlike(broken)), "line_break").alias("reason"))
+    repeated = used.groupBy(F.col("log_id").alias("file_name"), "variant").count().where("count > 1").select(
+        "file_name", F.lit("repeated_label").alias("reason"))
+    return (names.unionByName(labels).unionByName(repeated).where("reason is not null")
+            .groupBy("file_name").agg(F.min("reason").alias("reason")))

@@ -110,5 +110,5 @@ def variant_interleave(spark: SparkSession, folder: str, seed: int = DEFAULT_SEE
                        out_path: str | None = None) -> DataFrame:
     """Interleaved replay order per log and the keyed replay lines, also written as one text file per log."""
     lines = replay.interleave(replay.timeline(_expanded(spark, folder), seed))
-    replay.write_replay_files(lines, f"{out_path or run_dir(spark, 'variant_interleave')}/replay")
+    replay.write_replay_files(lines, out_path or run_dir(spark, "variant_interleave"))
     return lines.select("log_key", "seq", "line_no", "case_id", "pos", "activity", "line")

@@ -14,7 +14,7 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracewright.operators import export, windows
+from tracewright.operators import export, replay, windows
 from tracewright.operators.eventlog import EventLog
 from tracewright.operators.net import SUMMARY_COLUMNS, AlphaNet
 from tracewright.plans import inputs, logs
@@ -22,9 +22,10 @@ from tracewright.session import run_dir, stored
 from tracewright.sinks.files import write_keyed_files
 from tracewright.sinks.topics import IMAGES_TOPIC, NETS_TOPIC, TopicSink
 from tracewright.sources import records
-from tracewright.sources.lines import rejected_lines
+from tracewright.sources.lines import keyed_records, read_text_files, rejected_lines
 from tracewright.sources.topics import read_table
 
+DEFAULT_SEED = 42
 NET_COLUMNS = ["n_traces", "n_events", *SUMMARY_COLUMNS]
 
 
@@ -139,7 +140,7 @@ def replay_file_discovery(spark: SparkSession, folder: str, out_path: str | None
     Rejected lines and values go to ``rejected_lines`` and ``rejected_values`` below ``out_path``.
     """
     out = out_path or run_dir(spark, "replay_file_discovery")
-    events, rejects = inputs.replay_log(spark, folder)
+    events, rejects = inputs.replay_log(inputs.keyed_line_records(spark, folder))
     rejects.write.parquet(f"{out}/rejected_values")
     rejected_lines(read_table(spark, folder, inputs.KEYED_LINES)).write.parquet(f"{out}/rejected_lines")
     log = inputs.replay_event_log(events)
@@ -147,6 +148,27 @@ def replay_file_discovery(spark: SparkSession, folder: str, out_path: str | None
     return rows.select(F.col("log_id").alias("key"), *NET_COLUMNS, "pnml")
 
 
+def demo_replay(spark: SparkSession, folder: str, out_path: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Replay variant files as keyed text files, read these back, and publish the net of each replayed day.
+
+    File k is replayed on the k-th day after the first.  Files that the line
+    format cannot carry are left out and listed in ``left_out`` below ``out_path``.
+    """
+    out = out_path or run_dir(spark, "demo_replay")
+    lines, variants = read_table(spark, folder, inputs.VARIANT_LINES), inputs.variants(spark, folder)
+    left_out = stored(replay.unreplayable(lines, variants), f"{out}/left_out")
+    days = stored(replay.file_index(lines).join(left_out.select(F.col("file_name").alias("log_id")), "log_id", "left_anti"), f"{out}/days")
+    replay.write_replay_files(replay.interleave(replay.timeline(replay.expand(variants, days), seed)), f"{out}/replay")
+
+    events, _ = inputs.replay_log(keyed_records(read_text_files(spark, f"{out}/replay/files")))
+    log = inputs.replay_event_log(events)
+    rows = Discovery(events, order=log.order, bucket=log.bucket).rows()
+    day = F.date_format(F.date_add(F.lit(replay.FIRST_DAY).cast("date"), F.col("k").cast("int")), "yyyy-MM-dd")
+    keys = days.select(replay.log_key(F.col("k"), F.col("log_id")).alias("log_key"), day.alias("key"))
+    named = rows.withColumnRenamed("log_id", "log_key").join(keys, "log_key")
+    return published(named.select("key", "log_key", *NET_COLUMNS, "pnml"), "key", out).drop("pnml")
+
+
 def net_changes(nets: DataFrame, key: list[str], order: str, prev_name: str, keep: tuple[str, ...] = (),
                 compare: tuple[str, ...] = ("inner_places", "acts")) -> DataFrame:
     """Each net of a ``key`` but the first with the one before it along ``order``: added and removed places and activities.

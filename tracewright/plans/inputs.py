@@ -38,9 +38,8 @@ def keyed_line_records(spark: SparkSession, folder: str) -> DataFrame:
     return line_source.keyed_records(read_table(spark, folder, KEYED_LINES))
 
 
-def replay_log(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """(events, rejects) of the replay lines: events carry file_name and line_no."""
-    recs = keyed_line_records(spark, folder)
+def replay_log(recs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(events, rejects) of the keyed records of replay lines: events carry file_name and line_no."""
     parts = F.split(F.col("value"), ",", 3)
     ms = records.strict_long(F.get(parts, 1))
     ts = records.epoch_ms_to_ts(ms)

@@ -92,17 +92,20 @@ NAME_LENGTH = 150
 COPIED_BYTES = 4 << 20
 
 
-def write_joined_files(lines: DataFrame, ends: DataFrame, folder: str, extension: str) -> None:
-    """One file per key from many rows: its ``head``, the ``line`` of every row of the key in any order, its ``tail``.
+def write_joined_files(lines: DataFrame, ends: DataFrame, folder: str, extension: str, order: tuple[str, ...] = ()) -> None:
+    """One file per key from many rows: its ``head``, the ``line`` of every row of the key by ``order``, its ``tail``.
 
-    ``lines`` has (key, line), lines without line breaks; ``ends`` has (key, head,
+    ``lines`` has (key, line) and the columns of ``order``, lines without line breaks; ``ends`` has (key, head,
     tail).  Tasks write the lines to part files of even size, whatever the keys'
     sizes, below ``folder/parts``.  Then one task per key copies its parts to the
     file piece by piece, so no task ever holds a whole file.
     """
     digest = F.sha2("key", 256)
     parts = f"{folder}/parts"
-    (lines.select(digest.alias("of"), "line").hint("rebalance", "of").write.partitionBy("of").text(parts))
+    named = lines.select(digest.alias("of"), "line", *order)
+    # Part files are named by the number of their task, which follows the order of the ranges.
+    even = named.repartitionByRange("of", *order).sortWithinPartitions("of", *order) if order else named.hint("rebalance", "of")
+    even.select("of", "line").write.partitionBy("of").text(parts)
     folder, parts = _created(lines.sparkSession, f"{folder}/files"), qualified(lines.sparkSession, parts)
     encoded = percent_encode_bytes(F.col("key").cast("binary"))
     name = F.when(F.length(encoded) <= NAME_LENGTH, encoded).otherwise(F.concat(F.substring(encoded, 1, NAME_LENGTH), F.lit("-"), digest))

@@ -11,17 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracewright.operators.sequence import sequence_numbers
+
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as (file_name, line_no, line), line numbers from 1.
+    """The text files of a folder as (file_name, line_no, line), line numbers from 1.
 
-    Each file is read whole by one task (``wholetext``) so its line numbers
-    are exact; replay files are per-day files of bounded size.
+    Large files are read in blocks by many tasks.  Lines are numbered inside
+    each block, and a block's first number follows from the sizes of those before it.
     """
-    whole = spark.read.option("wholetext", True).text(path).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value"))
-    return whole.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+    return sequence_numbers(lines, ["file_name"], ["block", "place"], F.col("block"), "line_no").select("file_name", "line_no", "line")
 
 
 def _cleaned(lines: DataFrame) -> DataFrame:

@@ -167,6 +167,38 @@ def test_base_scores_and_gain_of_context(spark, frequent, share):
     assert unseen.score.sum() > share * unseen.base_score.sum()
 
 
+def test_language_scores_do_not_depend_on_partitions(spark):
+    draw = np.random.default_rng(2)
+    texts = [" ".join(f"w{n}" for n in draw.zipf(1.5, 60) % 500) for _ in range(300)] + ["", None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    one, many = (context_mixing.score(table.repartition(n), 200).toPandas().set_index("doc_id").sort_index() for n in (1, 16))
+    assert one.n_tokens.equals(many.n_tokens) and np.allclose(one.score, many.score, rtol=1e-5)
+
+
+def test_context_counts_equal_brute_force(spark):
+    texts = ["a b a b c", "b a", "", "c a b"]
+    words = Counter(w for t in texts for w in context_mixing.tokens(t))
+    tree = context_mixing.Tree(sorted(words.items()), 0)
+    table = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    tables = context_mixing.count_contexts(table, spark.sparkContext.broadcast(tree))
+    tree.expand()
+    pairs = Counter()
+    for text in texts:
+        before = context_mixing.END
+        for word in context_mixing.tokens(text):
+            pairs[before, word] += 1
+            before = word
+    # After each word, the first bit of the next one's path was seen as often as brute force finds it.
+    for before in words:
+        bits = [0, 0]
+        for word in words:
+            at = tree.start[tree.index[word]]
+            bits[tree.hash[at] & 1] += pairs[before, word]
+        *_, slots = context_mixing.spread(tree, np.array([tree.index[before]]), np.array([[tree.index[before]], [0]]))
+        found = tables[0][slots[0][0]]
+        assert (found.real, found.imag) == tuple(bits)
+
+
 def test_classifier_learns_a_pair_of_words_on_held_out_rows(spark):
     # The made-up label needs both words or neither, which no sum over single words can tell.
     rows = [(i, " ".join(["red"] * (i % 2) + ["round"] * (i // 2 % 2) + ["thing"]), int(i % 2 == i // 2 % 2)) for i in range(600)]

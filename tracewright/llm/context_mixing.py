@@ -8,15 +8,18 @@ word, one also the script or language signs seen so far in the text and how the
 previous word ended.  Contexts are hashed into tables of fixed size.
 
 The predictors' log odds are added with weights that the depth in the tree
-selects.  Learning is online: each block of words is predicted with what the
-task has counted so far, which improves the weights, and is counted then.  An
-adaptive probability map corrects the mixed odds by what followed such odds.
-Counts, weights and map are kept as sums, so what tasks learn separately is
-added up.
-
-Three passes read the whole corpus: word counts, learning and scores.  What leaves a task is bounded by the size of the tables.  A null or
-empty text has one token, its end.  An unseen word counts as the one word
-outside the vocabulary.
+selects.  Contexts are counted over all training texts first.  The mixer then
+goes through these texts in quarters, and predicts each quarter with what it
+learned from those before: two quarters refine the weights, the others an
+adaptive probability map, which corrects the mixed odds by what followed such
+odds.  A word that is learned from is left out of the counts that predict it.
+All tasks predict with the same numbers and hand on sums, so a text's score
+doesn't depend on how the corpus is split into partitions.
+
+Four passes read the training texts: words, contexts, mixing (each quarter
+once) and scores.  What leaves a task is bounded by the size of the tables.  A
+null or empty text has one token, its end.  An unseen word counts as the one
+word outside the vocabulary.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
-import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +40,7 @@ from tracewright.session import materialize
 
 END = b""
 FOLDS, HELD_OUT = 5, 1
+QUARTERS = 4
 SLOT_BITS = 20
 DEPTHS = 24
 INPUTS = 3
@@ -53,6 +57,11 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == HELD_OUT
 
 
+def quarter(doc_id: Column) -> Column:
+    """Which quarter of the corpus a document is in, whether or not it is held out."""
+    return F.floor(F.crc32(doc_id.cast("string").cast("binary")) / FOLDS) % QUARTERS
+
+
 def tokens(text: str) -> list[bytes]:
     words = text.encode().lower().split()
     words.append(END)
@@ -60,7 +69,10 @@ def tokens(text: str) -> list[bytes]:
 
 
 class Tree:
-    """Huffman paths of the frequent words; leaf 0 stands for all other words."""
+    """Huffman paths of the frequent words; leaf 0 stands for all other words.
+
+    The paths themselves exist on workers only, which expand them on arrival.
+    """
 
     def __init__(self, words: list[tuple[bytes, int]], other: int):
         self.index = {word: i for i, (word, _) in enumerate(words, 1)}
@@ -75,17 +87,12 @@ class Tree:
             heapq.heappush(heap, (n0 + n1, total))
             total += 1
         self.shape = len(counts), total - 1, parent, side, ones, sums
-        self._expand()
-
-    def __getstate__(self):
-        """Only the words and the tree's shape are sent to workers, which is a tenth of the expanded paths."""
-        return {"index": self.index, "shape": self.shape}
 
     def __setstate__(self, state):
         self.__dict__.update(state)
-        self._expand()
+        self.expand()
 
-    def _expand(self) -> None:
+    def expand(self) -> None:
         n_leaves, root, parent, side, ones, sums = self.shape
         paths, at = [], np.arange(n_leaves)
         while (live := at != root).any():
@@ -113,10 +120,17 @@ class Tree:
 
 
 @dataclass
-class Model:
+class Counts:
     tree: Tree
     #: Counts of zeros and ones, as complex numbers, for each hashed context.
     tables: np.ndarray
+
+
+@dataclass
+class Mixer:
+    """How the predictors' odds are combined."""
+
+    #: Weight of each predictor, by depth.
     weights: np.ndarray
     #: What the adaptive map adds to the odds, by depth and step.
     map: np.ndarray
@@ -152,17 +166,24 @@ def spread(tree: Tree, words: np.ndarray, seen: np.ndarray):
     return owner, bit, depth, place, slots
 
 
-def evidence(model: Model, place: np.ndarray, slots: list[np.ndarray]) -> list[np.ndarray]:
-    """Log odds of a one by each predictor."""
-    prior = model.tree.prior[place]
+def evidence(known: Counts, place: np.ndarray, slots: list[np.ndarray], own: np.ndarray | None = None) -> list[np.ndarray]:
+    """Log odds of a one by each predictor; ``own`` are bits that are in the counts and are left out, each for itself."""
+    prior = known.tree.prior[place]
     one, zero = prior.real.copy(), prior.imag.copy()
     rows = [np.log(one / zero)]
-    for table, slot in zip(model.tables, slots):
+    if own is not None:
+        one -= own
+        zero -= 1 - own
+    for table, slot in zip(known.tables, slots):
         counts = table[slot]  # zeros are the real part and ones the imaginary one, so both come at once
         rows.append(np.log((counts.imag + one) / (counts.real + zero)))
     return rows
 
 
+def mixed(weights: np.ndarray, depth: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
+    return sum(w[depth] * row for w, row in zip(weights.T.astype(np.float32), rows))
+
+
 def step(odds: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(2 * odds) + STEPS // 2, 0, STEPS - 1).astype(np.int64)
 
@@ -184,34 +205,39 @@ def blocks(tree: Tree, texts_: list[str]):
 
 
 def gathered(docs: DataFrame, make, size: int) -> np.ndarray:
-    """The sum over all tasks of an array of ``size`` numbers.
+    """The sum over all texts of an array of ``size`` numbers.
 
-    ``make()`` returns a function that takes texts and the array to add to,
-    and one that completes the array.
-    Tasks hand on stretches that are not empty, Spark adds those up, and only
-    the sum, whose size is fixed, reaches the driver.
+    ``make()`` runs once per task and returns a function that takes texts and
+    the array to add to.  Tasks hand on stretches that are not empty.  Each is
+    added up by the task it is sent to, which holds only sums, however many
+    there are to add.  The total, whose size is fixed, reaches the driver.
     """
     import pyarrow as pa
 
-    stretch = 1 << 14
+    stretch = 1 << 11
+
+    def batch_of(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"at": pa.array(parts, pa.int64()),
+                                           "part": pa.array([p.astype(np.float32).tobytes() for p in parts.values()], pa.binary())})
 
     def run(batches):
-        (add, finish), total = make(), np.zeros(size, np.float64)
+        add, total = make(), np.zeros(size, np.float64)
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE):
                 add(batch.column("text").slice(start, SLICE).to_pylist(), total)
-        finish(total)
-        parts = [(i, total[i:i + stretch]) for i in range(0, size, stretch) if total[i:i + stretch].any()]
-        yield pa.RecordBatch.from_pydict({"at": pa.array([i for i, _ in parts], pa.int64()),
-                                          "part": pa.array([p.astype(np.float32).tobytes() for _, p in parts], pa.binary())})
+        yield batch_of({i: total[i:i + stretch] for i in range(0, size, stretch) if total[i:i + stretch].any()})
 
-    def add_up(frame: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(part, np.float32).astype(np.float64) for part in frame["part"])
-        return pd.DataFrame({"at": frame["at"].iloc[:1], "part": [total.astype(np.float32).tobytes()]})
+    def add_up(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, part in zip(batch.column("at").to_pylist(), batch.column("part")):
+                part = np.frombuffer(part.as_buffer(), np.float32)
+                sums[at] = sums[at] + part if at in sums else part.astype(np.float64)
+        yield batch_of(sums)
 
     out = np.zeros(size, np.float32)
-    summed = docs.select("text").mapInArrow(run, "at long, part binary").groupBy("at").applyInPandas(add_up, "at long, part binary")
-    for row in summed.collect():
+    schema = "at long, part binary"
+    for row in docs.select("text").mapInArrow(run, schema).repartition("at").mapInArrow(add_up, schema).toLocalIterator():
         part = np.frombuffer(row["part"], np.float32)
         out[row["at"]:row["at"] + len(part)] = part
     return out
@@ -241,59 +267,70 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def learn(train: DataFrame, words: list[tuple[bytes, int]], other: int) -> Model:
-    """Context counts, weights and map from one pass over the training texts."""
+def count_contexts(train: DataFrame, tree: Broadcast) -> np.ndarray:
+    """How often each bit followed each hashed context in all training texts."""
     slots = 2 << SLOT_BITS
-    tree = Tree(words, other)
-    shared = train.sparkSession.sparkContext.broadcast(tree)
-    n_weights, n_map = DEPTHS * (INPUTS + 1) * INPUTS, DEPTHS * STEPS * 2
 
     def make():
-        own = shared.value
-        tables = np.zeros((2, slots), np.float32)
-        model = Model(own, tables.view(np.complex64), None, None)
+        own = tree.value
 
         def add(texts_, total):
-            sums = total[:n_weights].reshape(DEPTHS, INPUTS + 1, INPUTS)
-            for words_, seen, _ in blocks(own, texts_):
-                # Every bit is predicted first and counted afterwards.
-                _, bit, depth, place, found = spread(own, words_, seen)
-                x = evidence(model, place, found)
-                weights = solve(sums).astype(np.float32)
-                odds = weights[:, 0][depth] * x[0]
-                for i in range(1, INPUTS):
-                    odds += weights[:, i][depth] * x[i]
-                p = 1 / (1 + np.exp(-np.clip(odds, -9, 9)))
-                total[n_weights:n_weights + n_map] += np.bincount((depth * STEPS + step(odds)) * 2 + bit, minlength=n_map)
-                curve = p * (1 - p)
-                wanted = curve * odds + bit - p
-                for i in range(INPUTS):
-                    for j in range(i + 1):
-                        sums[:, i, j] += np.bincount(depth, curve * x[i] * x[j], DEPTHS)
-                        sums[:, j, i] = sums[:, i, j]
-                    sums[:, INPUTS, i] += np.bincount(depth, wanted * x[i], DEPTHS)
-                for table, slot in zip(tables, found):
-                    np.add.at(table, 2 * slot + bit, np.float32(1))
-
-        def finish(total):
-            total[n_weights + n_map:] = tables.ravel()
-        return add, finish
-
-    learned = gathered(train, make, n_weights + n_map + 2 * slots)
-    tables = learned[n_weights + n_map:].copy().view(np.complex64).reshape(2, -1)
-    zeros, ones = learned[n_weights:n_weights + n_map].reshape(DEPTHS, STEPS, 2).transpose(2, 0, 1)
+            for words, seen, _ in blocks(own, texts_):
+                _, bit, _, _, found = spread(own, words, seen)
+                for i, slot in enumerate(found):
+                    np.add.at(total, i * slots + 2 * slot + bit, 1.0)
+        return add
+
+    return gathered(train, make, 2 * slots).view(np.complex64).reshape(2, -1)
+
+
+def learn_mixing(train: DataFrame, counts: Broadcast) -> Mixer:
+    """Weights from two quarters of the training texts, and the map from the others."""
+    def predicted(weights, add):
+        """Call ``add`` with the total and each block's bits, depths, predictors and mixed odds."""
+        def make():
+            known = counts.value
+
+            def run(texts_, total):
+                for words, seen, _ in blocks(known.tree, texts_):
+                    _, bit, depth, place, found = spread(known.tree, words, seen)
+                    x = evidence(known, place, found, bit)
+                    add(total, bit, depth, x, mixed(weights, depth, x))
+            return run
+        return make
+
+    def add_curve(total, bit, depth, x, odds):
+        sums = total.reshape(DEPTHS, INPUTS + 1, INPUTS)
+        p = 1 / (1 + np.exp(-np.clip(odds, -9, 9)))
+        curve = p * (1 - p)
+        wanted = curve * odds + bit - p
+        for i in range(INPUTS):
+            for j in range(i + 1):
+                sums[:, i, j] += np.bincount(depth, curve * x[i] * x[j], DEPTHS)
+                sums[:, j, i] = sums[:, i, j]
+            sums[:, INPUTS, i] += np.bincount(depth, wanted * x[i], DEPTHS)
+
+    def add_outcome(total, bit, depth, _, odds):
+        total += np.bincount((depth * STEPS + step(odds)) * 2 + bit, minlength=len(total))
+
+    own = quarter(F.col("doc_id"))
+    weights = np.full((DEPTHS, INPUTS), 1 / INPUTS)
+    for turn in range(2):
+        sums = gathered(train.where(own == turn), predicted(weights, add_curve), DEPTHS * (INPUTS + 1) * INPUTS)
+        weights = solve(sums.reshape(DEPTHS, INPUTS + 1, INPUTS).astype(float))
+    outcomes = gathered(train.where(own > 1), predicted(weights, add_outcome), DEPTHS * STEPS * 2)
+    zeros, ones = outcomes.reshape(DEPTHS, STEPS, 2).transpose(2, 0, 1)
     middle = (np.arange(STEPS) - STEPS // 2) / 2
     prior = 1 / (1 + np.exp(-middle))
     seen_odds = np.log((ones + 50 * prior) / (zeros + 50 * (1 - prior)))
-    return Model(tree, tables, solve(learned[:n_weights].reshape(DEPTHS, INPUTS + 1, INPUTS).astype(float)),
-                 ((seen_odds - middle) / 2).astype(np.float32).ravel())
+    return Mixer(weights, ((seen_odds - middle) / 2).astype(np.float32).ravel())
 
 
-def word_scores(model: Model, words: np.ndarray, seen: np.ndarray) -> np.ndarray:
+def word_scores(known: Counts, mixer: Mixer, words: np.ndarray, seen: np.ndarray) -> np.ndarray:
     """log10 probability of each word of a block."""
-    owner, bit, depth, place, slots = spread(model.tree, words, seen)
-    odds = sum(w[depth] * row for w, row in zip(model.weights.T.astype(np.float32), evidence(model, place, slots)))
-    odds += model.map[depth * STEPS + step(odds)]
+    owner, bit, depth, place, slots = spread(known.tree, words, seen)
+    odds = mixed(mixer.weights, depth, evidence(known, place, slots))
+    odds += mixer.map[depth * STEPS + step(odds)]
     odds *= (1 - 2 * bit).astype(np.float32)
     return -np.bincount(owner, np.log1p(np.exp(np.minimum(odds, 60))), len(words)) / np.log(10)
 
@@ -311,19 +348,23 @@ def score(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     words = [(bytes(word), n) for word, n in frequent_terms(table, "n", ["word", "n"], frequent)]
     words.sort(key=lambda row: (-row[1], row[0]))  # frequent words side by side in memory are found faster
     other, other_kinds = total - sum(n for _, n in words), kinds - len(words)
-    model = spark.sparkContext.broadcast(learn(docs.where("not held_out"), words, other))
+    train, tree = docs.where("not held_out"), Tree(words, other)
+    shape = spark.sparkContext.broadcast(tree)
+    known = spark.sparkContext.broadcast(Counts(tree, count_contexts(train, shape)))
+    shape.unpersist()
+    mixer = learn_mixing(train, known)
     counts = np.array([0, *(n for _, n in words)], float)
     base = np.log10((counts + 0.5) / (total + 0.5 * (kinds + 1)))
     base[0] = 0  # words of the shared leaf get their part from the join below
 
     def make():
-        own = model.value
+        own = known.value
 
         def run(cols):
             n, size = len(cols["text"]), own.tree.index
             sums = np.zeros((3, n))
             for words_, seen, number in blocks(own.tree, cols["text"]):
-                for row, values in zip(sums, (word_scores(own, words_, seen), base[words_], words_ > 0)):
+                for row, values in zip(sums, (word_scores(own, mixer, words_, seen), base[words_], words_ > 0)):
                     row += np.bincount(number, values, n)
             out = {name: [] for name in ("doc_id", "key", "times", "n_bytes", "n_tokens", "n_known", "base_score", "score")}
             for i, (doc_id, text) in enumerate(zip(cols["doc_id"], cols["text"])):

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracewright.functions.text import percent_encode_bytes
+from tracewright.operators.compare import net_differences
 from tracewright.plans import inputs
+from tracewright.plans.discovery import daily_discovery_rows
 from tracewright.session import run_dir, stored
 from tracewright.sinks.files import write_files
-from tracewright.sinks.topics import NETS_TOPIC
+from tracewright.sinks.topics import NETS_TOPIC, TopicSink
 from tracewright.sources.pnml import ELEMENTS, NET_COLUMNS, parse_nets
 from tracewright.sources.topics import as_text, dedupe_records, read_table
 
@@ -65,3 +67,36 @@ def published_net_tables(spark: SparkSession, folder: str, out_path: str | None
     for element in ELEMENTS:
         elements.where(F.col("element") == element).write.parquet(f"{out}/{element}s")
     return elements
+
+
+def stale_nets(mined: DataFrame, current: DataFrame, out: str) -> DataFrame:
+    """How the published documents ``current`` (key, value, src_offset) differ from the nets ``mined`` (key, pnml).
+
+    Both are read from their documents, so what XML cannot hold is no
+    difference.  The parsed nets are stored below ``out``.
+    """
+    own = parse_nets(mined.select("key", F.col("pnml").alias("value"), F.lit(None).cast("long").alias("src_offset")))
+    new = stored(own.where("element is not null"), f"{out}/mined")
+    old = stored(parse_nets(current.join(mined.select("key"), "key", "left_semi")), f"{out}/published")
+    found = old.where("element is null").select("key", "src_offset", "reason")
+    status = (F.when(F.col("src_offset").isNull(), "missing").when(F.col("reason").isNotNull(), "invalid")
+              .when(F.col("same"), "current").otherwise("outdated"))
+    return (net_differences(new, old.where("element is not null")).join(found, "key", "left")
+            .select("key", status.alias("status"), "src_offset", "missing_activities", "extra_activities",
+                    "missing_places", "extra_places"))
+
+
+def republish_stale_nets(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Check each day's published net against the day's events, and publish what is missing, broken or outdated.
+
+    Returns every day with its ``status`` and the labels that differ.  Only nets
+    that aren't current are published, to ``topics`` below ``out_path``.
+    """
+    out = out_path or run_dir(spark, "republish_stale_nets")
+    rows = daily_discovery_rows(inputs.case_events(spark, folder)).rows()
+    mined = stored(rows.select(F.col("log_id").alias("key"), "pnml"), f"{out}/nets")
+    current = latest_artefacts(spark, folder).where(F.col("topic") == NETS_TOPIC)
+    report = stored(stale_nets(mined, current, out), f"{out}/report")
+    stale = mined.join(report.where("status != 'current'"), "key", "left_semi")
+    TopicSink(f"{out}/topics").publish(stale.select("key", F.col("pnml").alias("value")), NETS_TOPIC)
+    return report

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tracewright.operators.traces import ranked_variants
 from tracewright.plans import discovery, logs
 from tracewright.sinks.files import write_keyed_files
 
@@ -36,3 +37,18 @@ def test_net_changes_name_what_changed(spark, data_dir):
     parts = ["added_places", "removed_places", "added_activities", "removed_activities"]
     sizes = changes.select(sum(F.size(c) for c in parts).alias("n")).agg(F.count("n"), F.min("n")).first()
     assert sizes[0] > 0 and sizes[1] > 0
+
+
+def test_variants_of_one_log_are_ranked_across_ranges(spark):
+    # One made-up log with most variants, tied in frequency, beside a small one.
+    rows = [("big", [f"a{i % 37}", f"b{i}"], 1 + i % 3) for i in range(500)] + [("small", ["x"], 2), ("small", ["x", "y"], 2), ("small", ["w"], 1)]
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")  # so few rows would end up in one range
+    try:
+        ranked = ranked_variants(spark.createDataFrame(rows, "log_id string, activities array<string>, n_cases long").repartition(5)).collect()
+    finally:
+        spark.conf.unset(merging)
+    for log in ("big", "small"):
+        want = sorted((-n, activities) for name, activities, n in rows if name == log)
+        assert [(-r.n_cases, r.activities) for r in sorted(ranked, key=lambda r: r.variant_rank) if r.log_id == log] == want
+        assert sorted(r.variant_rank for r in ranked if r.log_id == log) == list(range(1, len(want) + 1))

@@ -36,15 +36,17 @@ class Discovery:
     through to the result rows.  When ``attrs_of`` derives them from the
     log name, or there are none, trace and event counts come from the
     miner's relation table and the events are read only once; otherwise
-    they are counted over the events in a second pass.
+    they are counted over the events in a second pass.  ``dealt_by`` is that of
+    the :class:`~tracewright.operators.eventlog.EventLog`.
     """
 
     def __init__(self, events: DataFrame, order=("seq",), bucket=None, attrs: tuple[str, ...] = (),
-                 attrs_of=None):
+                 attrs_of=None, dealt_by: tuple[str, ...] = ()):
         self.events = events
         self.attrs = list(attrs)
         self.attrs_of = attrs_of
-        self.net = AlphaNet(EventLog(events.select("log_id", "case_id", "activity", *order), tuple(order), bucket))
+        columns = dict.fromkeys(["log_id", "case_id", "activity", *order, *dealt_by])
+        self.net = AlphaNet(EventLog(events.select(*columns), tuple(order), bucket, dealt_by))
 
     def stats(self) -> DataFrame:
         """(log_id, attrs..., n_traces, n_events)."""
@@ -116,11 +118,16 @@ def day_run_discovery(spark: SparkSession, folder: str, out_path: str | None = N
                      out_path or run_dir(spark, "day_run_discovery"))
 
 
+def window_nets(events: DataFrame, attrs: tuple[str, ...]) -> Discovery:
+    """The nets of windowed events (see :func:`~tracewright.operators.windows.traces_in_windows`), one log per key and window."""
+    named = events.withColumn("log_id", windows.window_key(*(F.col(c) for c in ("log_key", "window_start", "window_end"))))
+    return Discovery(named, attrs=attrs, attrs_of=windows.window_of_key, dealt_by=logs.WINDOW_TRACE)
+
+
 def _window_discovery(spark: SparkSession, folder: str, hopping: bool, key: str, out: str) -> DataFrame:
     quarantine(spark, folder, inputs.LOG_RECORDS, records.LOG_KEYED, out)
-    ev = logs.windowed_events(spark, folder, hopping).withColumn("log_id", F.col("window_key"))
     columns = ("window_key", "log_key", "window_start", "window_end")
-    rows = Discovery(ev, attrs=columns, attrs_of=windows.window_of_key).rows()
+    rows = window_nets(logs.windowed_events(spark, folder, hopping), columns).rows()
     return published(rows.select(*columns, *NET_COLUMNS, "pnml"), key, out)
 
 
@@ -195,8 +202,7 @@ def with_activities(d: Discovery, rows: DataFrame) -> DataFrame:
 
 def window_net_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Where each log key's net changes between consecutive tumbling windows."""
-    ev = logs.windowed_events(spark, folder, hopping=False).withColumn("log_id", F.col("window_key"))
-    d = Discovery(ev, attrs=("log_key", "window_start"), attrs_of=windows.window_of_key)
+    d = window_nets(logs.windowed_events(spark, folder, hopping=False), ("log_key", "window_start"))
     cur = with_activities(d, d.rows(with_pnml=False))
     out = net_changes(cur, ["log_key"], "window_start", "prev_window_start")
     return out.where("drifted").select("log_key", "window_start", "prev_window_start", "added_places", "removed_places",

@@ -10,6 +10,7 @@ from tests.bruteforce import alpha_places as brute_places
 from tests.bruteforce import follows as brute_follows
 from tests.bruteforce import short_loops as brute_loops
 from tests.examples import EXAMPLE_LOGS, EXPECTED_NETS, event_rows, example_traces
+from tracewright.operators.alpha import neighbours
 from tracewright.operators.eventlog import EventLog
 from tracewright.operators.export import pnml_documents
 from tracewright.operators.net import AlphaNet
@@ -47,6 +48,13 @@ def test_forty_way_choice_has_two_places(spark):
     assert sorted(labels) == sorted([f"([s],[{xs}])", f"([{xs}],[z])"])
 
 
+def test_neighbour_lists_follow_steps_not_pairs_of_activities(spark):
+    steps = spark.createDataFrame([("chain", i, i + 1) for i in range(1, 120)], "log_id string, src int, dst int")
+    lists = neighbours(steps, steps)
+    assert dict(lists.dtypes)["nbrs"] == "array<int>"  # numbers, since names can be long
+    assert lists.agg(F.sum(F.size("nbrs"))).first()[0] == 2 * 119
+
+
 def test_place_limit_fails_naming_the_log(spark):
     traces = [(f"c{i}", ["s", f"x{i:02d}", "z"]) for i in range(5)]
     net = _net(spark, {"wide-log": traces}, max_places=0)

@@ -11,6 +11,8 @@ from tracewright.operators.eventlog import EventLog
 from tracewright.operators.steps import trace_relations
 from tracewright.operators.traces import assemble_traces
 from tracewright.plans.logs import WINDOW_TRACE
+from tracewright.sources.topics import RECORD_SCHEMA
+from tracewright.streaming.windows import arrival_windows
 
 START = dt.datetime(2026, 3, 2, 0, 4, 30)
 BOUNDS = ["window_start", "window_end"]
@@ -46,3 +48,13 @@ def test_relations_of_whole_traces_equal_those_of_split_ones(events):
     assert sorted(map(str, whole.select(*split.columns).collect())) == sorted(map(str, split.collect()))
     # The events and the counts, not the steps between them.
     assert whole._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
+def test_first_changes_of_a_stream_are_shuffled_once(spark, scratch):
+    records = [(b"log", f"c,{i},a".encode(), "t", 0, i, START + dt.timedelta(seconds=i), 0) for i in range(5)]
+    store = arrival_windows(scratch, hopping=True)
+    store.add(spark.createDataFrame(records, RECORD_SCHEMA), 0)
+    changed = store.changed(spark, 0)
+    plan = changed._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange") == 1
+    assert {r.seq for r in changed.collect()} == set(range(5))

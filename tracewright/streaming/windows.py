@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracewright.operators import export, windows
-from tracewright.plans.discovery import NET_COLUMNS, Discovery, net_changes, with_activities
+from tracewright.plans.discovery import NET_COLUMNS, Discovery, net_changes, window_nets, with_activities
 from tracewright.sinks.tables import exists
 from tracewright.sinks.topics import IMAGES_TOPIC, TopicSink
 from tracewright.sources import records as rec
@@ -97,9 +97,9 @@ class WindowedEvents:
         if upto is not None:
             last = F.timestamp_micros(F.lit(upto))
             stored = stored.where((F.col("at") < last) & (F.col("day") <= day(last)))
-        size, slide = (length and f"{length.total_seconds():.0f} seconds" for length in (self.size, self.slide))
+        size, slide = (length and int(length.total_seconds()) for length in (self.size, self.slide))
         end = F.unix_micros("window_end")
-        return windows.in_windows(stored, "at", size, slide).where(
+        return windows.traces_in_windows(stored, "at", ["log_key", "case_id"], size, slide).where(
             (F.lit(True) if after is None else end > after) & (F.lit(True) if upto is None else end <= upto))
 
     def closing(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
@@ -110,7 +110,10 @@ class WindowedEvents:
     def changed(self, spark: SparkSession, batch_id: int, since: int | None = None) -> DataFrame:
         """All events so far of the open windows that a micro-batch, or all from ``since`` to it, added to."""
         closed = self.watermark(spark, batch_id)
-        touched = self.events(spark, batch_id, closed, since=batch_id if since is None else since)
+        since = batch_id if since is None else since
+        touched = self.events(spark, batch_id, closed, since=since)
+        if since == 0:  # there are no earlier events to add
+            return touched
         return self.events(spark, batch_id, closed).join(touched.select(*KEYS).distinct(), KEYS, "left_semi")
 
     def last_batch(self, spark: SparkSession) -> int:
@@ -130,8 +133,7 @@ class WindowedEvents:
 
 def mined(events: DataFrame) -> Discovery:
     """The nets of windowed events, one log per key and window."""
-    named = events.withColumn("log_id", windows.window_key(*(F.col(c) for c in (*KEYS, "window_end"))))
-    return Discovery(named, attrs=("window_key", *KEYS, "window_end"), attrs_of=windows.window_of_key)
+    return window_nets(events, ("window_key", *KEYS, "window_end"))
 
 
 @dataclass

@@ -51,6 +51,18 @@ def running_count(df: DataFrame, group: list[str], order: str, flag: Column, nam
             .withColumn(name, F.col("_before") + F.col("_cum")).drop("_f", "_cum", "_before"))
 
 
+def bucket_runs(df: DataFrame, group: list[str], order: str, col: str, span: int = BUCKET_SPAN) -> DataFrame:
+    """Each row once, with its bucket ``_b`` and ``_run``: how often ``col`` has changed in the bucket so far.
+
+    Rows without ``col`` change nothing.  One shuffle serves to drop copies, to order the rows and to count.
+    """
+    dealt = _bucketed(df, order, span).repartition(*group, "_b").distinct()
+    rows = Window.partitionBy(*group, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    before = F.last(col, ignorenulls=True).over(rows.rowsBetween(Window.unboundedPreceding, -1))
+    changed = dealt.withColumn("_changed", F.coalesce(F.col(col) != before, F.lit(False)).cast("long"))
+    return changed.withColumn("_run", F.sum("_changed").over(rows)).drop("_changed")
+
+
 def running(df: DataFrame, group: list[str], order: list[str], kind: str, **values: Column) -> DataFrame:
     """Add the running ``sum`` or ``min`` of each of ``values`` up to and including each row of its group.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracewright.operators import export, replay, windows
-from tracewright.operators.eventlog import EventLog
+from tracewright.operators.eventlog import BUCKET_SPAN, EventLog
 from tracewright.operators.net import SUMMARY_COLUMNS, AlphaNet
 from tracewright.plans import inputs, logs
 from tracewright.session import run_dir, stored
@@ -36,17 +36,17 @@ class Discovery:
     through to the result rows.  When ``attrs_of`` derives them from the
     log name, or there are none, trace and event counts come from the
     miner's relation table and the events are read only once; otherwise
-    they are counted over the events in a second pass.  ``dealt_by`` is that of
-    the :class:`~tracewright.operators.eventlog.EventLog`.
+    they are counted over the events in a second pass.  ``dealt_by`` and
+    ``logs_by`` are those of the :class:`~tracewright.operators.eventlog.EventLog`.
     """
 
     def __init__(self, events: DataFrame, order=("seq",), bucket=None, attrs: tuple[str, ...] = (),
-                 attrs_of=None, dealt_by: tuple[str, ...] = ()):
+                 attrs_of=None, dealt_by: tuple[str, ...] = (), logs_by: tuple[str, ...] = ()):
         self.events = events
         self.attrs = list(attrs)
         self.attrs_of = attrs_of
-        columns = dict.fromkeys(["log_id", "case_id", "activity", *order, *dealt_by])
-        self.net = AlphaNet(EventLog(events.select(*columns), tuple(order), bucket, dealt_by))
+        columns = dict.fromkeys(["log_id", "case_id", "activity", *order, *dealt_by, *(["split"] if logs_by else [])])
+        self.net = AlphaNet(EventLog(events.select(*columns), tuple(order), bucket, dealt_by, logs_by))
 
     def stats(self) -> DataFrame:
         """(log_id, attrs..., n_traces, n_events)."""
@@ -109,6 +109,24 @@ def daily_discovery_log_keyed(spark: SparkSession, folder: str, out_path: str |
     return published(found.rows().withColumnRenamed("log_id", "key"), "key", out).select("key", *NET_COLUMNS)
 
 
+def run_nets(events: DataFrame) -> DataFrame:
+    """The net of each day run of stored events (partition, seq, case_id, activity, log_day, run_no).
+
+    Runs follow each other in a partition, so nearly all lie whole in one
+    bucket of it and are mined where the bucket is.  Those that cross the edge
+    of a bucket, one per edge at most, are told by its first and last run.
+    """
+    run = ["partition", "run_no"]
+    placed = events.withColumn("bucket", F.floor(F.col("seq") / F.lit(BUCKET_SPAN)))
+    ends = placed.groupBy("partition", "bucket").agg(F.array_distinct(F.array(F.min("run_no"), F.max("run_no"))).alias("runs"))
+    crossing = ends.select("partition", F.explode("runs").alias("run_no")).groupBy(*run).count().where("count > 1")
+    told = placed.join(F.broadcast(crossing), run, "left").withColumn("split", F.col("count").isNotNull())
+    named = told.withColumn("log_id", windows.run_key(F.col("partition"), F.col("run_no"), F.col("log_day")))
+    rows = Discovery(named, attrs=("partition", "run_no", "log_day"), attrs_of=windows.run_of_key,
+                     dealt_by=("partition", "bucket", "case_id"), logs_by=("partition", "bucket")).rows()
+    return rows.select(*run, F.col("log_day").alias("key"), *NET_COLUMNS, "pnml")
+
+
 def day_run_discovery(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """One net per day run (a late record closes the open day), published under the bare date."""
     tagged = logs.tagged_runs(inputs.case_events(spark, folder), idle=False)

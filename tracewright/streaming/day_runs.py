@@ -16,19 +16,18 @@ Records of a partition must arrive in offset order, as a topic delivers them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracewright.functions.parsing import utc_day
 from tracewright.operators import sequence
-from tracewright.operators.windows import run_key, run_of_key
-from tracewright.plans.discovery import NET_COLUMNS, Discovery
+from tracewright.plans import discovery
 from tracewright.sinks.topics import TopicSink
 from tracewright.sources import records as rec
-from tracewright.sources.topics import dedupe_records
 from tracewright.streaming.common import latest_per_key, publish_nets, start_query, unpublished, write_batch_once
 
-STATE = "partition int, last_seq bigint, open_day string, run_no bigint, since int"
+STATE = "partition int, last_seq bigint, open_day string, run_no bigint, since int, idle boolean"
 
 
 def open_runs(spark: SparkSession, out: str, before: int) -> DataFrame:
@@ -38,24 +37,53 @@ def open_runs(spark: SparkSession, out: str, before: int) -> DataFrame:
     return spark.read.schema(f"{STATE}, batch_id int").parquet(f"{out}/state").where(F.col("batch_id") == before - 1).drop("batch_id")
 
 
+def staged_records(df: DataFrame, state: DataFrame) -> DataFrame:
+    """A micro-batch's new records, decoded once and kept on disk until they are stored; ``_run`` counts days in a bucket."""
+    new = (df.join(F.broadcast(state.select("partition", "last_seq")), "partition", "left")
+           .where(F.col("last_seq").isNull() | (F.col("offset") > F.col("last_seq"))))
+    bad = F.col("reason").isNotNull()
+    rows = rec.split_records(new, rec.CASE_KEYED).select(
+        "topic", "partition", F.col("offset").alias("seq"), "reason", F.col("_key").alias("case_id"),
+        F.when(~bad, F.col("activity")).alias("activity"), F.when(~bad, utc_day(F.col("ts"))).alias("log_day"),
+        F.when(bad, F.col("_value")).alias("value"))
+    return sequence.bucket_runs(rows, ["partition"], "seq", "log_day").persist(StorageLevel.DISK_ONLY)
+
+
+def numbered_events(staged: DataFrame, state: DataFrame) -> DataFrame:
+    """The valid events among :func:`staged_records` with their run numbers, which go on from ``state``."""
+    events = staged.where(F.col("reason").isNull())
+    buckets = events.groupBy("partition", "_b").agg(
+        F.min_by("log_day", "seq").alias("first_day"), F.max_by("log_day", "seq").alias("last_day"), F.max("_run").alias("changes"))
+    order = Window.partitionBy("partition").orderBy("_b")
+    earlier = F.lag("last_day").over(order)
+    before = F.coalesce(earlier, F.when(~F.coalesce("idle", F.lit(False)), F.col("open_day")))
+    starts = (before.isNull() | (before != F.col("first_day"))).cast("long")
+    counted = (buckets.join(F.broadcast(state.select("partition", "open_day", "run_no", "idle")), "partition", "left")
+               .withColumn("starts", starts))
+    so_far = F.sum(F.col("starts") + F.col("changes")).over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("changes")
+    shifts = counted.select("partition", "_b", (F.coalesce("run_no", F.lit(0)) + so_far).alias("shift"))
+    return events.join(F.broadcast(shifts), ["partition", "_b"]).select(
+        "partition", "seq", "case_id", "activity", "log_day", (F.col("shift") + F.col("_run")).alias("run_no"))
+
+
+def store_rejects(staged: DataFrame, out: str, batch_id: int) -> None:
+    write_batch_once(staged.where(F.col("reason").isNotNull()).select(
+        "topic", "partition", F.col("seq").alias("offset"), "reason", F.col("case_id").alias("key"), "value"), f"{out}/rejects", batch_id)
+
+
 def _stage(df: DataFrame, state: DataFrame, out: str, batch_id: int) -> None:
     """Store a micro-batch's new events with their run numbers, and its rejects."""
-    new = (dedupe_records(df).join(state.select("partition", "last_seq"), "partition", "left")
-           .where(F.col("last_seq").isNull() | (F.col("offset") > F.col("last_seq"))))
-    parsed = rec.split_records(new, rec.CASE_KEYED)
-    write_batch_once(rec.reject_rows(parsed), f"{out}/rejects", batch_id)
-    events = parsed.where(F.col("reason").isNull()).select(
-        "partition", F.col("offset").alias("seq"), F.col("_key").alias("case_id"), "activity", utc_day(F.col("ts")).alias("log_day"))
-    near = (sequence.with_previous(events, ["partition"], "seq", ["log_day"])
-            .join(state.select("partition", "open_day", F.col("run_no").alias("runs")), "partition", "left"))
-    before = F.coalesce("prev_log_day", "open_day")
-    tagged = sequence.running_count(near, ["partition"], "seq", before.isNull() | (before != F.col("log_day")), "started")
-    write_batch_once(tagged.select("partition", "seq", "case_id", "activity", "log_day",
-                                   (F.coalesce("runs", F.lit(0)) + F.col("started")).alias("run_no")), f"{out}/events", batch_id)
-
-
-def _move_on(spark: SparkSession, state: DataFrame, out: str, batch_id: int) -> None:
-    """Store the state after a micro-batch, from what it has stored."""
+    staged = staged_records(df, state)
+    write_batch_once(numbered_events(staged, state), f"{out}/events", batch_id)
+    store_rejects(staged, out, batch_id)
+    staged.unpersist()
+
+
+def move_on(spark: SparkSession, state: DataFrame, out: str, batch_id: int) -> None:
+    """Store the state after a micro-batch, from what it has stored.
+
+    A partition of which only a row without ``seq`` was stored has fallen silent.
+    """
     def stored(name):
         return spark.read.parquet(f"{out}/{name}/batch_id={batch_id}")
 
@@ -67,7 +95,9 @@ def _move_on(spark: SparkSession, state: DataFrame, out: str, batch_id: int) ->
     write_batch_once(state.join(seen, "partition", "full").join(runs, "partition", "left").select(
         "partition", F.coalesce("seq", "last_seq").alias("last_seq"), F.coalesce("last.log_day", "open_day").alias("open_day"),
         F.coalesce("last.run_no", "run_no", F.lit(0)).alias("run_no"),
-        F.coalesce(began, "since", F.lit(batch_id)).cast("int").alias("since")), f"{out}/state", batch_id)
+        F.coalesce(began, "since", F.lit(batch_id)).cast("int").alias("since"),
+        F.when(F.col("last").isNotNull(), F.col("last.seq").isNull()).otherwise(F.coalesce("idle", F.lit(False))).alias("idle")),
+        f"{out}/state", batch_id)
 
 
 def _publish(spark: SparkSession, runs: DataFrame, out: str, step: int, sink: TopicSink) -> None:
@@ -75,12 +105,10 @@ def _publish(spark: SparkSession, runs: DataFrame, out: str, step: int, sink: To
     since = runs.agg(F.min("since")).first()[0]
     if since is None:
         return
-    events = (spark.read.parquet(f"{out}/events").where(F.col("batch_id") >= since).join(runs.drop("since"), "partition")
+    events = (spark.read.parquet(f"{out}/events").where(F.col("batch_id") >= since).join(F.broadcast(runs.drop("since")), "partition")
               .where(F.col("run_no").between(F.col("first"), F.col("last"))))
     events = unpublished(events, f"{out}/nets", ["partition", "run_no"])
-    named = events.withColumn("log_id", run_key(F.col("partition"), F.col("run_no"), F.col("log_day")))
-    rows = Discovery(named, attrs=("partition", "run_no", "log_day"), attrs_of=run_of_key).rows()
-    publish_nets(rows.select("partition", "run_no", F.col("log_day").alias("key"), *NET_COLUMNS, "pnml"), out, step, "key", sink)
+    publish_nets(discovery.run_nets(events), out, step, "key", sink)
 
 
 def day_run_query(records: DataFrame, out: str, checkpoint: str, trigger: dict, sink: TopicSink | None = None):
@@ -94,7 +122,7 @@ def day_run_query(records: DataFrame, out: str, checkpoint: str, trigger: dict,
         spark = df.sparkSession
         state = open_runs(spark, out, batch_id)
         _stage(df, state, out, batch_id)
-        _move_on(spark, state, out, batch_id)
+        move_on(spark, state, out, batch_id)
         now = open_runs(spark, out, batch_id + 1).select("partition", (F.col("run_no") - 1).alias("last"))
         before = state.select("partition", F.greatest("run_no", F.lit(1)).alias("first"), "since")
         closed = now.join(before, "partition", "left").select(

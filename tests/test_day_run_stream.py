@@ -9,7 +9,7 @@ from tracewright.plans import discovery, logs
 from tracewright.sinks.topics import NETS_TOPIC
 from tracewright.sources.topics import RECORD_SCHEMA, stream_folder
 from tracewright.streaming import day_runs
-from tracewright.streaming.common import run_available
+from tracewright.streaming.common import run_available, run_until_idle
 
 ONCE = {"availableNow": True}
 DAY = 86_400_000
@@ -64,3 +64,27 @@ def test_repeated_step_publishes_nothing_twice(spark, job):
     from tracewright.sinks.topics import TopicSink
     publish_nets(spark.read.parquet(f"{out}/nets").drop("batch_id"), out, 0, "key", TopicSink(f"{out}/topics"))
     assert published() == ["1970-01-02"]
+
+
+def test_silence_releases_the_open_run(spark, scratch):
+    source, out = f"{scratch}/case_records.parquet", f"{scratch}/out"
+
+    def deliver(rows):
+        spark.createDataFrame(_records(rows), RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        queries = []
+
+        def start():
+            queries.append(day_runs.idle_release_query(stream_folder(spark, source), out, f"{out}/checkpoint", {"processingTime": "1 second"})())
+            return queries[0]
+
+        run_until_idle(start, day_runs.IDLE_SECONDS + 2)
+        assert not queries[0].lastProgress.stateOperators  # no partition's events are gathered in one group
+
+    deliver([(0, 1, "a", 1, "x"), (0, 2, "a", 1, "y"), (0, 3, "b", 2, "x"), (0, 4, "c", 1, b"no time"), (1, 1, "b", 1, "x")] * 2)
+    deliver([(0, 3, "b", 2, "x"), (0, 5, "b", 2, "y"), (0, 6, "a", 1, "late")])  # an old record again, then the same day after a silence
+    rows = [(r.kind, r.partition, r.run_no, r.log_day[-2:], r.seq) for r in spark.read.parquet(f"{out}/events").collect()]
+    assert sorted(r for r in rows if r[0] == "event") == [
+        ("event", 0, 1, "02", 1), ("event", 0, 1, "02", 2), ("event", 0, 2, "03", 3), ("event", 0, 3, "03", 5), ("event", 0, 4, "02", 6),
+        ("event", 1, 1, "02", 1)]
+    assert sorted(r[:4] for r in rows if r[0] != "event") == [
+        ("closed", 0, 1, "02"), ("closed", 0, 3, "03"), ("released", 0, 2, "03"), ("released", 0, 4, "02"), ("released", 1, 1, "02")]

@@ -16,6 +16,8 @@ Records of a partition must arrive in offset order, as a topic delivers them.
 
 from __future__ import annotations
 
+import time
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,11 +25,14 @@ from pyspark.sql import functions as F
 from tracewright.functions.parsing import utc_day
 from tracewright.operators import sequence
 from tracewright.plans import discovery
+from tracewright.sinks.tables import exists
 from tracewright.sinks.topics import TopicSink
 from tracewright.sources import records as rec
-from tracewright.streaming.common import latest_per_key, publish_nets, start_query, unpublished, write_batch_once
+from tracewright.streaming.common import latest_per_key, publish_nets, start_query, unpublished, with_ticks, write_batch_once
 
 STATE = "partition int, last_seq bigint, open_day string, run_no bigint, since int, idle boolean"
+# A partition silent for this long releases its open daily log.
+IDLE_SECONDS = 10
 
 
 def open_runs(spark: SparkSession, out: str, before: int) -> DataFrame:
@@ -147,3 +152,58 @@ def end_day_runs(spark: SparkSession, out: str, sink: TopicSink | None = None) -
 def run_nets(spark: SparkSession, out: str) -> DataFrame:
     """The net of each run as last published."""
     return latest_per_key(spark.read.parquet(f"{out}/nets"), ["partition", "run_no"])
+
+
+def _closed_runs(runs: DataFrame) -> DataFrame:
+    """The runs whose next one has begun."""
+    return runs.join(runs.select("partition", (F.col("run_no") - 1).alias("run_no")), ["partition", "run_no"], "left_semi")
+
+
+def idle_release_query(records: DataFrame, out: str, checkpoint: str, trigger: dict):
+    """Tag case-keyed events with run numbers, releasing the open run when a partition falls silent.
+
+    Tagged events are stored under ``out/events`` with the kind ``event``; a row of kind ``closed`` marks
+    each run that ended in the micro-batch, and one of kind ``released`` a run
+    that ten seconds of processing time without an event ended.  Ticks make
+    the query look for silent partitions when no record comes; such a look stores nothing unless it releases a run.
+    """
+    heard: dict[int, float] = {}  # when each partition with an open run last had events
+    newest: list[int] = []  # the last micro-batch that stored a state
+
+    def marks(runs: DataFrame, kind: str) -> DataFrame:
+        none = F.lit(None)
+        return runs.select("partition", none.cast("bigint").alias("seq"), none.cast("string").alias("case_id"), "log_day", "run_no",
+                           F.lit(kind).alias("kind"))
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        spark, now = df.sparkSession, time.monotonic()
+        if not newest:
+            last = None
+            if exists(spark, f"{out}/state"):
+                last = spark.read.parquet(f"{out}/state").where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+            newest.append(-1 if last is None else last)
+            still = open_runs(spark, out, newest[0] + 1).where("run_no > 0 and not idle")
+            heard.update((r.partition, now) for r in still.select("partition").collect())
+        new = df.where(F.col("offset").isNotNull())
+        silent = [p for p, at in heard.items() if now - at >= IDLE_SECONDS]
+        if not silent and new.isEmpty():
+            return
+        state = open_runs(spark, out, newest[0] + 1)
+        staged = staged_records(new, state)
+        events = numbered_events(staged, state)
+        active = [r.partition for r in staged.where(F.col("reason").isNull()).select("partition").distinct().collect()]
+        still = state.where("run_no > 0 and not idle").select("partition", "run_no", F.col("open_day").alias("log_day"))
+        runs = events.groupBy("partition", "run_no").agg(F.first("log_day").alias("log_day")).unionByName(still).distinct().persist()
+        released = still.where(F.col("partition").isin([p for p in silent if p not in active]))
+        write_batch_once(events.select("partition", "seq", "case_id", "log_day", "run_no", F.lit("event").alias("kind"))
+                         .unionByName(marks(_closed_runs(runs), "closed")).unionByName(marks(released, "released")), f"{out}/events", batch_id)
+        store_rejects(staged, out, batch_id)
+        runs.unpersist()
+        staged.unpersist()
+        move_on(spark, state, out, batch_id)
+        newest[0] = batch_id
+        for partition in silent:
+            heard.pop(partition)
+        heard.update(dict.fromkeys(active, now))
+
+    return start_query(with_ticks(records).writeStream.foreachBatch(batch), checkpoint, trigger)

@@ -2,8 +2,12 @@
 
 import os
 
+from pyspark.sql import functions as F
+
+from tracewright.operators import replay
 from tracewright.plans import discovery, mining
 from tracewright.sources.lines import read_text_files
+from tracewright.sources.variants import scan_variants
 
 # Made-up variant files, some of which the line format cannot carry.
 FILES = {
@@ -43,3 +47,15 @@ def test_lines_are_numbered_across_blocks(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert {(r.file_name, r.line_no, r.line) for r in got} == {
         (name, i, line) for name, lines in text.items() for i, line in enumerate(lines, 1)}
+
+
+def test_cases_are_replayed_by_many_tasks(spark):
+    lines = spark.createDataFrame([("a.txt", 1, "300x one a b c"), ("b.txt", 1, "2x two a b")], "file_name string, line_no long, line string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with very many files
+    try:
+        timed = replay.timeline(replay.expand(scan_variants(lines), replay.file_index(lines)), 1)
+        tasks = timed.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sum(r["count"] for r in tasks) == 904 and max(r["count"] for r in tasks) < 450

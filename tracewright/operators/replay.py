@@ -39,15 +39,25 @@ def log_key(k: Column, file_name: Column) -> Column:
     return F.concat(k.cast("string"), F.lit("_"), file_name)
 
 
+def _tasks(df: DataFrame) -> int:
+    """How many tasks share a replay's events.
+
+    Few lines make very many events, and these pack well, so the size of what is shuffled doesn't tell.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def expand(variants: DataFrame, index: DataFrame) -> DataFrame:
     """(log_key, line_no, case_id, pos, activity): n cases per variant line."""
-    v = variants.where(F.col("n_cases") >= 1).join(index, "log_id")
+    tasks = _tasks(variants)
+    v = variants.where(F.col("n_cases") >= 1).join(index, "log_id").repartition(tasks, "log_id", "line_no")
     cases = v.select("log_id", "k", "line_no", "variant", "activities",
                      F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("n_cases"))).alias("i"))
-    ev = cases.select(
+    named = cases.select(
         log_key(F.col("k"), F.col("log_id")).alias("log_key"), "k", "line_no",
-        F.concat_ws(".", F.col("variant"), F.col("i").cast("string"), F.col("k").cast("string")).alias("case_id"),
-        F.posexplode("activities").alias("p", "activity"))
+        F.concat_ws(".", F.col("variant"), F.col("i").cast("string"), F.col("k").cast("string")).alias("case_id"), "activities")
+    ev = named.repartition(tasks, "log_key", "line_no", "case_id").select(
+        "log_key", "k", "line_no", "case_id", F.posexplode("activities").alias("p", "activity"))
     return ev.select("log_key", "k", "line_no", "case_id", (F.col("p") + 1).cast("int").alias("pos"), "activity")
 
 
@@ -73,8 +83,9 @@ def timeline(expanded: DataFrame, seed: int) -> DataFrame:
 
 def interleave(timed: DataFrame) -> DataFrame:
     """Add ``seq`` per log (ts, pos, case_id, line_no order) and the replay ``line``."""
-    numbered = sequence_numbers(timed, ["log_key"], ["ts", "pos", "case_id", "line_no"],
-                                F.unix_seconds("ts"), "seq")
+    # Hours, since seconds would be about as many as the events.
+    dealt = timed.withColumn("_hour", F.floor(F.unix_seconds("ts") / 3600)).repartition(_tasks(timed), "log_key", "_hour")
+    numbered = sequence_numbers(dealt, ["log_key"], ["ts", "pos", "case_id", "line_no"], F.col("_hour"), "seq").drop("_hour")
     line = F.concat(F.col("log_key"), F.lit(":"), F.col("case_id"), F.lit(","),
                     F.unix_millis("ts").cast("string"), F.lit(","), F.col("activity"))
     return numbered.withColumn("line", line)

@@ -4,8 +4,10 @@ import datetime as dt
 import os
 import xml.etree.ElementTree as ET
 
+from pyspark.sql import functions as F
+
 from tracewright.plans import logs
-from tracewright.sinks.files import qualified
+from tracewright.sinks.files import qualified, write_joined_files
 from tracewright.sources.topics import RECORD_SCHEMA
 
 AT = dt.datetime(2026, 3, 2)
@@ -50,6 +52,17 @@ def test_files_hold_every_event_exactly(spark, scratch):
     assert found == want
 
 
+def test_lines_that_pack_well_are_shared_by_all_tasks(spark, scratch):
+    lines = spark.range(4000).select(F.lit("log").alias("key"), F.concat(F.repeat(F.lit("x"), 500), F.col("id")).alias("line"))
+    ends = spark.createDataFrame([("log", "head\n", "tail\n")], "key string, head string, tail string")
+    write_joined_files(lines, ends, scratch, "txt")
+    sizes = [r["count"] for r in spark.read.text(f"{scratch}/parts").groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) == int(spark.conf.get("spark.sql.shuffle.partitions")) and max(sizes) < 1000
+    with open(f"{scratch}/files/log.txt") as f:
+        head, *body, tail = f.read().splitlines()
+    assert (head, tail) == ("head", "tail") and sorted(body) == sorted("x" * 500 + str(i) for i in range(4000))
+
+
 def test_folders_without_a_store_are_in_the_default_one(spark):
     conf = spark._jsc.hadoopConfiguration()
     before = conf.get("fs.defaultFS")

@@ -99,12 +99,18 @@ def write_joined_files(lines: DataFrame, ends: DataFrame, folder: str, extension
     tail).  Tasks write the lines to part files of even size, whatever the keys'
     sizes, below ``folder/parts``.  Then one task per key copies its parts to the
     file piece by piece, so no task ever holds a whole file.
+
+    All ``spark.sql.shuffle.partitions`` tasks share the lines.  Fewer would each sort
+    too much text: lines may pack very well, so the size of what is shuffled doesn't tell.
     """
     digest = F.sha2("key", 256)
     parts = f"{folder}/parts"
     named = lines.select(digest.alias("of"), "line", *order)
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Part files are named by the number of their task, which follows the order of the ranges.
-    even = named.repartitionByRange("of", *order).sortWithinPartitions("of", *order) if order else named.hint("rebalance", "of")
+    even = named.repartitionByRange(tasks, "of", *(order or [F.xxhash64("line")]))
+    if order:
+        even = even.sortWithinPartitions("of", *order)
     even.select("of", "line").write.partitionBy("of").text(parts)
     folder, parts = _created(lines.sparkSession, f"{folder}/files"), qualified(lines.sparkSession, parts)
     encoded = percent_encode_bytes(F.col("key").cast("binary"))
